@@ -1,6 +1,8 @@
 """Upserts into a stored current-state table, newest version winning.
 
-The table is a Parquet dataset laid out in hash buckets of the key.  An
+The table is a Parquet dataset laid out in buckets of the key: ranges of
+``bucket_width`` consecutive keys for keys handed out in increasing order
+(new and late versions then touch few buckets), else hash buckets.  An
 upsert reads only the buckets its batch touches, keeps the newest version
 of each key among stored and incoming rows, and replaces just those buckets
 (dynamic partition overwrite).  The merged rows are checkpointed first, so
@@ -33,14 +35,18 @@ class CurrentStateTable:
         key: str,
         version: str,
         buckets: int = DEFAULT_BUCKETS,
+        bucket_width: int | None = None,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self.key, self.version, self.buckets = key, version, buckets
+        self.bucket_width = bucket_width
         self.stored_schema = T.StructType(
             schema.fields + [T.StructField(BUCKET, T.IntegerType())]
         )
 
     def _bucket(self) -> F.Column:
+        if self.bucket_width:
+            return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("int")
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def create_if_absent(self) -> None:

@@ -255,6 +255,13 @@ def films_with_clean_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return _t(spark, source_dir, "film").where(P.title_is_clean("title"))
 
 
+def films_with_long_length_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films whose length, rendered as text, reads as more than 90 minutes."""
+    films = _t(spark, source_dir, "film")
+    as_text = films.withColumn("length", F.col("length").cast("string"))
+    return as_text.where(P.numeric_text_above("length", M.LENGTH_THRESHOLD))
+
+
 def film_categories_without_horror(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_tables(spark, source_dir, ("film_category", "category"))
     names = t["category"].select(F.col("category_id").alias("cat_id"), "name")
@@ -396,3 +403,84 @@ def table_metadata_log(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakestrata.sources.inspection import metadata_log
 
     return metadata_log(_metadata(spark, source_dir))
+
+
+# -------------------------------------------------------- catalog tables --
+
+ACCOUNT_COPY = "dvd.customer_copy"
+INVENTORY_NAMESPACE = "dvd_inv"
+
+
+def table_create_or_replace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the account table as ``dvd.customer_copy`` and read it back."""
+    from lakestrata.sources.catalog import create_or_replace_table
+
+    return create_or_replace_table(_t(spark, source_dir, "customer_account"), ACCOUNT_COPY)
+
+
+def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published account table read by qualified name through SQL; the
+    API read gives the same rows."""
+    from lakestrata.sources.catalog import create_or_replace_table, read_catalog_table_sql
+
+    accounts = _t(spark, source_dir, "customer_account")
+    create_or_replace_table(accounts, ACCOUNT_COPY)
+    return read_catalog_table_sql(spark, ACCOUNT_COPY, accounts.columns)
+
+
+def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the accounts twice in a fresh namespace, make it current and
+    list its tables; the previous current namespace is restored afterwards."""
+    from lakestrata.sources import catalog as CT
+
+    accounts = _t(spark, source_dir, "customer_account")
+    spark.sql(f"DROP NAMESPACE IF EXISTS {INVENTORY_NAMESPACE} CASCADE")
+    for name in ("accounts_a", "accounts_b"):
+        CT.create_or_replace_table(accounts, f"{INVENTORY_NAMESPACE}.{name}")
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(INVENTORY_NAMESPACE)
+    try:
+        return CT.catalog_inventory(spark, [INVENTORY_NAMESPACE])
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
+# ------------------------------------------------------------- streaming --
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    """The file glob of a source table, whether it is one file or a folder."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet*"
+
+
+def rental_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the rental feed as a stream into day-partitioned bronze files."""
+    from lakestrata.streaming.landing import land_rental_stream, read_landed
+
+    root = run_path(spark, "streams", "rental_bronze")
+    land_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/data", f"{root}/checkpoint")
+    return read_landed(spark, f"{root}/data")
+
+
+def payment_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue maintained from the payment feed read as a stream."""
+    from lakestrata.streaming.revenue import maintain_daily_revenue, read_daily_revenue
+
+    root = run_path(spark, "streams", "daily_revenue")
+    maintain_daily_revenue(
+        spark,
+        _stream_source(source_dir, "payment"),
+        f"{root}/ledger",
+        f"{root}/revenue",
+        f"{root}/checkpoint",
+    )
+    return read_daily_revenue(spark, f"{root}/revenue")
+
+
+def rental_stream_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rental state maintained from the rental feed read as a stream."""
+    from lakestrata.streaming.upsert import rental_state_table, upsert_rental_stream
+
+    root = run_path(spark, "streams", "rental_state")
+    upsert_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/table", f"{root}/checkpoint")
+    return rental_state_table(spark, f"{root}/table").read()

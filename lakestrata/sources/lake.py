@@ -62,9 +62,11 @@ def write_lake(
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(format).mode(mode).options(
-        **{**DEFAULT_WRITE_OPTIONS, **dict(options or {})}
-    )
+    defaults = dict(DEFAULT_WRITE_OPTIONS)
+    if mode == "overwrite":
+        # Replace the whole dataset whatever the session default says.
+        defaults["partitionOverwriteMode"] = "static"
+    writer = df.write.format(format).mode(mode).options(**{**defaults, **dict(options or {})})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
