@@ -47,6 +47,9 @@ def run_batches(
         writer = writer.queryName(name)
     if available_now:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return query
     return writer.trigger(processingTime=processing_time or "1 minute").start()
