@@ -20,26 +20,59 @@ rentals).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakestrata.schemas import EXTRACT
 
 BROADCAST_ROWS_KEY = "lakestrata.broadcast.maxRows"
+BROADCAST_BYTES_KEY = "lakestrata.broadcast.maxBytes"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Bytes counted for a value of a fixed-width type.
+FIXED_WIDTH = 8
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows``.
 
-    The check counts at most ``max_rows + 1`` rows (a limit stops the scan
-    early), so it stays cheap even when the table turns out to be large.
+def row_bytes(df: DataFrame) -> Column:
+    """An estimate of each row's size: the UTF-8 length of text, array and
+    map values (rendered as text) and a fixed width for everything else."""
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            parts.append(F.lit(FIXED_WIDTH))
+    total = F.lit(0).cast("bigint")
+    for part in parts:
+        total = total + part
+    return total
+
+
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most
+    ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The check sizes at most ``max_rows + 1`` rows (a limit stops the scan
+    early); only one number per row leaves the scanning tasks, so it stays
+    cheap when the table turns out to be large.  Beyond either bound the join is left to Spark: a shuffle
+    join, which adaptive execution may still turn into a broadcast once it
+    has measured the shuffled side, and whose hot keys it splits.
     """
+    conf = df.sparkSession.conf
     if max_rows is None:
-        max_rows = int(
-            df.sparkSession.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS))
-        )
-    if df.limit(max_rows + 1).count() <= max_rows:
+        max_rows = int(conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
+    if max_bytes is None:
+        max_bytes = int(conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+    sizes = df.select(row_bytes(df).alias("_bytes")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -110,14 +143,17 @@ def copy_catalog(
 ) -> DataFrame:
     """Copy -> film -> bridge -> category name, one row per copy and bridge row.
 
-    ``film_id`` and the film's columns come from the film table (NULL when the
-    copy's film is unknown).
+    Narrow on purpose: ``(copy_inventory_id, last_inventory_update, film_id,
+    category_name)``.  ``film_id`` is the film table's (NULL when the copy's
+    film is unknown); the film's wide text columns are joined later by
+    ``film_id`` so they never ride along in a copy-sized dimension.
     """
     copy = inventory.select(
         F.col("inventory_id").alias("copy_inventory_id"),
         F.col("film_id").alias("copy_film_id"),
         F.col("last_update").alias("last_inventory_update"),
     )
+    known = film.select("film_id")
     bridge = film_category.select(
         F.col("film_id").alias("bridge_film_id"),
         F.col("category_id").alias("bridge_category_id"),
@@ -127,10 +163,18 @@ def copy_catalog(
         F.col("name").alias("category_name"),
     )
     return (
-        copy.join(film, F.col("copy_film_id") == film["film_id"], "left")
-        .join(bridge, film["film_id"] == F.col("bridge_film_id"), "left")
+        copy.join(known, F.col("copy_film_id") == known["film_id"], "left")
+        .join(bridge, known["film_id"] == F.col("bridge_film_id"), "left")
         .join(names, F.col("bridge_category_id") == F.col("cat_category_id"), "left")
-        .drop("copy_film_id", "bridge_film_id", "bridge_category_id", "cat_category_id")
+        .select("copy_inventory_id", "last_inventory_update", known["film_id"], "category_name")
+    )
+
+
+def film_details(film: DataFrame) -> DataFrame:
+    """The film's own columns keyed by ``details_film_id``."""
+    return film.select(
+        F.col("film_id").alias("details_film_id"),
+        *[c for c in film.columns if c != "film_id"],
     )
 
 
@@ -139,11 +183,14 @@ def denormalize_rentals(
     payments_by_rental: DataFrame,
     geography: DataFrame,
     catalog: DataFrame,
+    film: DataFrame,
 ) -> DataFrame:
     """The wide extract: rental x matching payment x matching category row.
 
     ``rentals`` should already be reduced to current versions and filtered;
-    ``payments_by_rental`` comes from ``unique_payments_by_rental``.
+    ``payments_by_rental`` comes from ``unique_payments_by_rental``; the
+    catalog from ``copy_catalog``.  Each dimension is broadcast only when
+    proven small in rows and bytes.
     """
     fact = rentals.select(
         "rental_id",
@@ -156,10 +203,12 @@ def denormalize_rentals(
     pay = payments_by_rental.select("rental_id", "payment_id", "amount", "payment_date")
     geo = broadcast_if_bounded(geography.withColumnRenamed("customer_id", "geo_customer_id"))
     cat = broadcast_if_bounded(catalog)
+    films = broadcast_if_bounded(film_details(film))
     joined = (
         fact.join(pay, "rental_id", "left")
         .join(geo, F.col("customer_id") == F.col("geo_customer_id"), "left")
         .join(cat, F.col("rented_inventory_id") == F.col("copy_inventory_id"), "left")
+        .join(films, F.col("film_id") == F.col("details_film_id"), "left")
         .withColumnRenamed("copy_inventory_id", "inventory_id")
     )
     return joined.select([f.name for f in EXTRACT.fields])

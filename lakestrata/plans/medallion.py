@@ -112,6 +112,7 @@ def extract_frame(
         copy_catalog(
             tables["inventory"], tables["film"], tables["film_category"], tables["category"]
         ),
+        tables["film"],
     )
 
 

@@ -16,7 +16,7 @@ from lakestrata.plans.quarantine import run_quarantine
 from lakestrata.schemas import RENTAL
 from lakestrata.sources import lake as L
 from lakestrata.sources.inspection import dataset_files, dataset_load_summary
-from lakestrata.sources.tables import read_table, read_tables
+from lakestrata.sources.tables import read_tables
 from tests.conftest import spark_rows
 
 
