@@ -130,19 +130,24 @@ def late_arrival_report(rental: DataFrame) -> DataFrame:
 def orphan_keys(left: DataFrame, key: str, right: DataFrame, right_key: str, relation: str) -> DataFrame:
     """Rows of ``left`` whose non-NULL ``key`` matches no ``right_key``.
 
-    A left join against the distinct referenced keys, counted in one pass.
+    Left rows are first counted per key (a partial aggregation, so a hot key
+    becomes one row before any shuffle), then the per-key counts meet the
+    distinct referenced keys in a left join and are summed.
     """
+    per_key = left.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
     referenced = (
         right.select(F.col(right_key).alias("_ref_key")).distinct().withColumn("_found", F.lit(True))
     )
     return (
-        left.select(F.col(key).alias("_key"))
-        .join(referenced, F.col("_key") == F.col("_ref_key"), "left")
+        per_key.join(referenced, F.col("_key") == F.col("_ref_key"), "left")
         .agg(
-            F.count(F.lit(1)).alias("checked_rows"),
-            F.count_if(F.col("_key").isNotNull() & F.col("_found").isNull()).alias(
-                "unmatched_rows"
-            ),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
+            F.coalesce(
+                F.sum(F.when(F.col("_key").isNotNull() & F.col("_found").isNull(), F.col("_rows"))),
+                F.lit(0),
+            )
+            .cast("bigint")
+            .alias("unmatched_rows"),
         )
         .select(F.lit(relation).alias("relation"), "checked_rows", "unmatched_rows")
     )
