@@ -153,6 +153,11 @@ def store_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.store_daily_summary(t["rental"], t["inventory"], t["payment"])
 
 
+def rental_return_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir)
+    return Q.return_punctuality(t["rental"], t["inventory"], t["film"])
+
+
 def gold_city_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.gold_city_category_summary(gold_view(spark, source_dir))
 

@@ -441,6 +441,21 @@ LEFT JOIN p ON r.rental_id = p.rental_id
 LEFT JOIN inventory i ON r.inventory_id = i.inventory_id
 GROUP BY 1, 2"""
 
+RENTAL_RETURN_PUNCTUALITY_SQL = f"""WITH {_CURRENT},
+d AS (
+  SELECT i.store_id, strftime(r.rental_date, '%Y-%m') AS month, r.return_date IS NULL AS open,
+         r.return_date <= r.rental_date + f.rental_duration * INTERVAL 1 DAY AS on_time
+  FROM current_rental r
+  LEFT JOIN inventory i ON r.inventory_id = i.inventory_id
+  LEFT JOIN film f ON i.film_id = f.film_id
+)
+SELECT store_id, month, count(*) AS rentals,
+       count(*) FILTER (WHERE on_time) AS on_time,
+       count(*) FILTER (WHERE NOT open AND NOT on_time) AS late,
+       count(*) FILTER (WHERE open) AS not_returned,
+       count(*) FILTER (WHERE NOT open AND on_time IS NULL) AS no_due_date
+FROM d GROUP BY 1, 2"""
+
 # ------------------------------------------------------- column rewrites --
 
 PAYMENTS_WITH_REPORT_DATE_SQL = "SELECT *, '2005-08-24' AS report_date FROM payment"
