@@ -434,12 +434,12 @@ def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the accounts twice in a fresh namespace, make it current and
-    list its tables; the previous current namespace is restored afterwards."""
+    """Publish the accounts twice in namespace ``dvd_inv``, make it current
+    and list its tables; the previous current namespace is restored
+    afterwards."""
     from lakestrata.sources import catalog as CT
 
     accounts = _t(spark, source_dir, "customer_account")
-    spark.sql(f"DROP NAMESPACE IF EXISTS {INVENTORY_NAMESPACE} CASCADE")
     for name in ("accounts_a", "accounts_b"):
         CT.create_or_replace_table(accounts, f"{INVENTORY_NAMESPACE}.{name}")
     previous = spark.catalog.currentDatabase()

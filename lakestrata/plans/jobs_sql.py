@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``jobs.py``.
+"""Result SQL (DuckDB dialect) for the jobs in ``jobs.py``.
 
 Each constant states, over the source tables registered as views under
 their own names, what the job of the same name returns; the tests compare

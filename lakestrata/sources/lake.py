@@ -36,7 +36,7 @@ def lake_sql(
     spark: SparkSession,
     path: str,
     sql: str,
-    view_name: str = "MINIO",
+    view_name: str = "lake",
     format: str = "parquet",
 ) -> DataFrame:
     """Name a dataset as a temporary view and run the caller's SQL over it."""

@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its reference SQL, run by
+"""Every job that SQL can state is compared with its result SQL, run by
 DuckDB over the same tables: the regular test tables and the odd copy with
 NULLs, repeated rows and repeated keys."""
 
@@ -65,7 +65,7 @@ def source(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, source, name):
+def test_job_matches_result_sql(spark, source, name):
     source_dir, con = source
     df = getattr(jobs, name)(spark, source_dir)
     assert_same_rows(df, con, CASES[name])
