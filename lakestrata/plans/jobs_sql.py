@@ -557,3 +557,102 @@ DISTINCT_RENTAL_ROWS_SQL = (
 # ---------------------------------------------------------- catalog rows --
 
 ACCOUNTS_SQL = "SELECT * FROM customer_account"
+
+# ------------------------------------------------------ table inspection --
+
+_DOCS = """docs AS (
+  SELECT file_path, CASE WHEN json_valid(content) THEN content::JSON END AS j
+  FROM table_metadata
+)"""
+_NEWEST = f"""{_DOCS},
+parsed AS (
+  SELECT file_path, j,
+         json_extract_string(j, '$."table-uuid"') AS table_uuid,
+         CAST(json_extract(j, '$."last-updated-ms"') AS BIGINT) AS updated_ms,
+         CAST(json_extract(j, '$."last-sequence-number"') AS BIGINT) AS sequence_number,
+         CAST(json_extract(j, '$."current-snapshot-id"') AS BIGINT) AS current_id
+  FROM docs
+),
+newest AS (
+  SELECT * FROM parsed WHERE table_uuid IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY table_uuid ORDER BY updated_ms DESC NULLS LAST, sequence_number DESC NULLS LAST) = 1
+),
+snaps AS (
+  SELECT table_uuid,
+         CAST(json_extract(s, '$."snapshot-id"') AS BIGINT) AS snapshot_id,
+         CAST(json_extract(s, '$."parent-snapshot-id"') AS BIGINT) AS parent_id,
+         CAST(json_extract(s, '$."sequence-number"') AS BIGINT) AS sequence_number,
+         CAST(json_extract(s, '$."timestamp-ms"') AS BIGINT) AS ts,
+         json_extract_string(s, '$."manifest-list"') AS manifest_list,
+         json_extract_string(s, '$.summary.operation') AS operation,
+         TRY_CAST(json_extract_string(s, '$.summary."added-data-files"') AS BIGINT) AS added_data_files,
+         TRY_CAST(json_extract_string(s, '$.summary."added-records"') AS BIGINT) AS added_records,
+         CAST(json_extract(s, '$."schema-id"') AS INTEGER) AS schema_id
+  FROM (SELECT table_uuid, unnest(json_extract(j, '$.snapshots[*]')) AS s FROM newest)
+),
+log AS (
+  SELECT table_uuid, pos,
+         CAST(json_extract(e, '$."timestamp-ms"') AS BIGINT) AS ts,
+         CAST(json_extract(e, '$."snapshot-id"') AS BIGINT) AS snapshot_id
+  FROM (
+    SELECT table_uuid, unnest(json_extract(j, '$."snapshot-log"[*]')) AS e,
+           generate_subscripts(json_extract(j, '$."snapshot-log"[*]'), 1) AS pos
+    FROM newest
+  )
+)"""
+
+TABLE_METADATA_SCAN_SQL = f"""WITH {_DOCS}
+SELECT file_path,
+       json_extract_string(j, '$."table-uuid"') AS table_uuid,
+       CAST(json_extract(j, '$."format-version"') AS INTEGER) AS format_version,
+       json_extract_string(j, '$.location') AS location,
+       CAST(json_extract(j, '$."last-sequence-number"') AS BIGINT) AS last_sequence_number,
+       CAST(json_extract(j, '$."last-updated-ms"') AS BIGINT) AS last_updated_ms,
+       CAST(json_extract(j, '$."current-schema-id"') AS INTEGER) AS current_schema_id,
+       NULLIF(CAST(json_extract(j, '$."current-snapshot-id"') AS BIGINT), -1) AS current_snapshot_id,
+       CAST(json_array_length(j, '$.snapshots') AS INTEGER) AS snapshot_count,
+       json_extract_string(j, '$.properties.comment') AS comment
+FROM docs"""
+
+TABLE_SNAPSHOTS_SQL = f"""WITH {_NEWEST}
+SELECT table_uuid, make_timestamp(ts * 1000) AS committed_at, snapshot_id, parent_id, operation,
+       manifest_list, added_data_files, added_records
+FROM snaps"""
+
+TABLE_HISTORY_SQL = f"""WITH RECURSIVE {_NEWEST},
+ancestors AS (
+  SELECT table_uuid, current_id AS snapshot_id FROM newest
+  WHERE current_id IS NOT NULL AND current_id <> -1
+  UNION
+  SELECT a.table_uuid, s.parent_id
+  FROM ancestors a JOIN snaps s ON s.table_uuid = a.table_uuid AND s.snapshot_id = a.snapshot_id
+  WHERE s.parent_id IS NOT NULL
+)
+SELECT l.table_uuid, make_timestamp(l.ts * 1000) AS made_current_at, l.snapshot_id,
+       (SELECT max(s.parent_id) FROM snaps s
+         WHERE s.table_uuid = l.table_uuid AND s.snapshot_id = l.snapshot_id) AS parent_id,
+       EXISTS (SELECT 1 FROM ancestors a
+               WHERE a.table_uuid = l.table_uuid AND a.snapshot_id = l.snapshot_id) AS is_current_ancestor
+FROM log l"""
+
+TABLE_METADATA_LOG_SQL = f"""WITH {_NEWEST},
+entries AS (
+  SELECT table_uuid, CAST(json_extract(e, '$."timestamp-ms"') AS BIGINT) AS ts,
+         json_extract_string(e, '$."metadata-file"') AS metadata_file
+  FROM (SELECT table_uuid, unnest(json_extract(j, '$."metadata-log"[*]')) AS e FROM newest)
+  UNION ALL
+  SELECT table_uuid, updated_ms, file_path FROM newest
+),
+latest AS (
+  SELECT e.table_uuid, e.ts, e.metadata_file,
+         (SELECT l.snapshot_id FROM log l WHERE l.table_uuid = e.table_uuid AND l.ts <= e.ts
+          ORDER BY l.ts DESC, l.pos DESC LIMIT 1) AS latest_snapshot_id
+  FROM entries e
+)
+SELECT t.table_uuid, make_timestamp(t.ts * 1000) AS changed_at, t.metadata_file, t.latest_snapshot_id,
+       (SELECT max(s.schema_id) FROM snaps s
+         WHERE s.table_uuid = t.table_uuid AND s.snapshot_id = t.latest_snapshot_id) AS latest_schema_id,
+       (SELECT max(s.sequence_number) FROM snaps s
+         WHERE s.table_uuid = t.table_uuid AND s.snapshot_id = t.latest_snapshot_id) AS latest_sequence_number
+FROM latest t"""

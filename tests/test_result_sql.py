@@ -56,6 +56,10 @@ CASES = {
     "film_categories_without_horror": S.FILM_CATEGORIES_WITHOUT_HORROR_SQL,
     "gold_cities": S.GOLD_CITIES_SQL,
     "payments_of_june": S.PAYMENTS_OF_JUNE_SQL,
+    "table_metadata_scan": S.TABLE_METADATA_SCAN_SQL,
+    "table_snapshots": S.TABLE_SNAPSHOTS_SQL,
+    "table_history": S.TABLE_HISTORY_SQL,
+    "table_metadata_log": S.TABLE_METADATA_LOG_SQL,
 }
 
 
