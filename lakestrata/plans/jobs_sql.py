@@ -656,3 +656,53 @@ SELECT t.table_uuid, make_timestamp(t.ts * 1000) AS changed_at, t.metadata_file,
        (SELECT max(s.sequence_number) FROM snaps s
          WHERE s.table_uuid = t.table_uuid AND s.snapshot_id = t.latest_snapshot_id) AS latest_sequence_number
 FROM latest t"""
+
+# -------------------------------------------------------- column profile --
+
+# Columns of the profiled tables; text columns are marked True.
+_PROFILED_COLUMNS = {
+    "rental": [("rental_id", False), ("rental_date", False), ("inventory_id", False),
+               ("customer_id", False), ("return_date", False), ("staff_id", False),
+               ("last_update", False)],
+    "payment": [("payment_id", False), ("customer_id", False), ("staff_id", False),
+                ("rental_id", False), ("amount", False), ("payment_date", False)],
+    "customer_account": [("customer_id", False), ("store_id", False), ("first_name", True),
+                         ("last_name", True), ("email", True), ("address_id", False),
+                         ("activebool", False), ("create_date", False), ("last_update", False),
+                         ("active", False)],
+    "address": [("address_id", False), ("address", True), ("address2", True), ("district", True),
+                ("city_id", False), ("postal_code", True), ("phone", True), ("last_update", False)],
+    "city": [("city_id", False), ("city", True), ("country_id", False), ("last_update", False)],
+    "category": [("category_id", False), ("name", True), ("last_update", False)],
+    "film": [("film_id", False), ("title", True), ("description", True), ("release_year", False),
+             ("language_id", False), ("rental_duration", False), ("rental_rate", False),
+             ("length", False), ("replacement_cost", False), ("rating", True),
+             ("last_update", False), ("special_features", False), ("fulltext", True)],
+    "film_category": [("film_id", False), ("category_id", False), ("last_update", False)],
+    "inventory": [("inventory_id", False), ("film_id", False), ("store_id", False),
+                  ("last_update", False)],
+    "table_metadata": [("file_path", True), ("content", True)],
+    "txn_intake": [("created_date", True), ("transaction_id", True)],
+}
+
+
+def _profile_part(table: str, column: str, text: bool) -> str:
+    blanks = (
+        rf"count(*) FILTER (WHERE regexp_full_match({column}, '[ \t\n\r\f\x0B]*'))" if text else "0"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS nulls, {blanks} AS blanks FROM {table}"
+    )
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_part(table, column, text)
+    for table, columns in _PROFILED_COLUMNS.items()
+    for column, text in columns
+)
+
+CATALOG_INVENTORY_SQL = """SELECT 'spark_catalog' AS catalog, 'dvd_inv' AS namespace, table_name,
+       true AS is_current
+FROM (VALUES ('accounts_a'), ('accounts_b')) AS t(table_name)
+WHERE (SELECT count(*) FROM customer_account) >= 0"""

@@ -57,6 +57,8 @@ CASES = {
     "gold_cities": S.GOLD_CITIES_SQL,
     "payments_of_june": S.PAYMENTS_OF_JUNE_SQL,
     "table_metadata_scan": S.TABLE_METADATA_SCAN_SQL,
+    "column_null_profile": S.COLUMN_NULL_PROFILE_SQL,
+    "catalog_inventory": S.CATALOG_INVENTORY_SQL,
     "table_snapshots": S.TABLE_SNAPSHOTS_SQL,
     "table_history": S.TABLE_HISTORY_SQL,
     "table_metadata_log": S.TABLE_METADATA_LOG_SQL,
