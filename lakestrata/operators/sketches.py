@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestrata.session import ensure_checkpoint_dir
+
 # HyperLogLog sketch size (log2 of its buckets): about 0.8% relative standard
 # error, and exact coupon counting while a day has few distinct accounts.
 HLL_LG_K = 14
@@ -107,10 +109,17 @@ def approx_heavy_hitters(
     the rows is reported, none under 0.5%, and each estimate is within 0.05%
     of the row count.  Only the per-task survivors are shuffled.
     """
+    ensure_checkpoint_dir(rentals.sparkSession)
     per_task = rentals.select("customer_id").mapInPandas(
         _task_heavy_hitters(counters), HEAVY_SCHEMA
     )
-    per_key = per_task.groupBy("customer_id").agg(F.sum("rows").alias("est_rentals"))
+    # Survivors are few (at most ``counters`` per task); storing them once
+    # lets the total and the report share one pass over the rentals.
+    per_key = (
+        per_task.groupBy("customer_id")
+        .agg(F.sum("rows").alias("est_rentals"))
+        .checkpoint(eager=True)
+    )
     total = per_key.where(F.col("customer_id").isNull()).select(F.sum("est_rentals")).scalar()
     return per_key.where(
         F.col("customer_id").isNotNull() & (F.col("est_rentals") >= F.lit(report_share) * total)
