@@ -7,7 +7,7 @@ operators give the current state the reports and layers are built on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,32 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     )
 
 
+def latest_versions_where(
+    df: DataFrame, key: str, version: str, predicate: Column
+) -> DataFrame:
+    """``latest_versions(df, key, version).where(predicate)`` without moving
+    every full row through a shuffle.
+
+    Only the narrow ``(key, version)`` pairs of the whole history are
+    aggregated (with a map-side partial maximum); the wide rows are read
+    with ``predicate`` pushed into the scan and kept when they carry their
+    key's newest version.  Rows equal in key and version are copies, so one
+    of them is kept.  ``version`` must never be NULL.
+    """
+    newest = df.groupBy(F.col(key).alias("_newest_key")).agg(
+        F.max(version).alias("_newest_version")
+    )
+    candidates = df.where(predicate)
+    # No version exceeds its key's newest, so ">=" keeps exactly the newest
+    # ones; as a residual condition it leaves ``key`` the only join key, and
+    # the de-duplication and later joins on ``key`` reuse that partitioning.
+    return candidates.join(
+        newest,
+        (F.col(key) == F.col("_newest_key")) & (F.col(version) >= F.col("_newest_version")),
+        "left_semi",
+    ).dropDuplicates([key])
+
+
 def current_rentals(rental: DataFrame) -> DataFrame:
     """Rentals reduced to their newest delivered version per ``rental_id``."""
     return latest_versions(rental, "rental_id", "last_update")

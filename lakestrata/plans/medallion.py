@@ -45,7 +45,11 @@ from lakestrata.functions.predicates import (
     title_is_clean,
 )
 from lakestrata.operators.joins import copy_catalog, customer_geography, denormalize_rentals
-from lakestrata.operators.versions import current_rentals, unique_payments_by_rental
+from lakestrata.operators.versions import (
+    current_rentals,
+    latest_versions_where,
+    unique_payments_by_rental,
+)
 from lakestrata.schemas import AUDIT_COLUMNS, BRONZE, GOLD, SILVER, WAREHOUSE_NAMES
 from lakestrata.sources.jdbc import write_jdbc
 from lakestrata.sources.lake import read_lake, write_lake
@@ -99,11 +103,15 @@ def extract_frame(
 
     ``lookback_days=None`` keeps every rental date.
     """
-    rentals = current_rentals(tables["rental"])
-    if lookback_days is not None:
+    if lookback_days is None:
+        rentals = current_rentals(tables["rental"])
+    else:
         date_type = tables["rental"].schema["rental_date"].dataType
-        rentals = rentals.where(
-            in_lookback_window("rental_date", date_type, as_of, lookback_days)
+        rentals = latest_versions_where(
+            tables["rental"],
+            "rental_id",
+            "last_update",
+            in_lookback_window("rental_date", date_type, as_of, lookback_days),
         )
     return denormalize_rentals(
         rentals,
