@@ -22,10 +22,24 @@ from lakestrata.operators.versions import current_rentals, unique_payments
 from lakestrata.plans import medallion as M
 from lakestrata.plans import reports as Q
 from lakestrata.plans.funnel import layer_filter_funnel
+from lakestrata.plans.incremental import IncrementalBronze
+from lakestrata.plans.quarantine import run_quarantine
 from lakestrata.schemas import AUDIT_COLUMNS, WAREHOUSE_NAMES
 from lakestrata.session import job_path, run_path, source_key
+from lakestrata.sources import catalog as CT
+from lakestrata.sources.inspection import (
+    history,
+    metadata_log,
+    metadata_summary,
+    parse_metadata_documents,
+    snapshots,
+)
+from lakestrata.sources.jdbc import read_jdbc
 from lakestrata.sources.sql_text import run_sql_template
 from lakestrata.sources.tables import RENTAL_TABLES, read_table, read_tables
+from lakestrata.streaming.landing import land_rental_stream, read_landed
+from lakestrata.streaming.revenue import maintain_daily_revenue, read_daily_revenue
+from lakestrata.streaming.upsert import rental_state_table, upsert_rental_stream
 
 PAYMENT_TOTALS = "sum(amount) AS total_amount, count(*) AS n, count(rental_id) AS with_rental"
 LARGE_STAFF_TWO_PAYMENTS = "amount > 5 AND staff_id = 2"
@@ -158,6 +172,16 @@ def rental_return_punctuality(spark: SparkSession, source_dir: str) -> DataFrame
     return Q.return_punctuality(t["rental"], t["inventory"], t["film"])
 
 
+def staff_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir)
+    return Q.staff_monthly_performance(t["rental"], t["payment"])
+
+
+def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir)
+    return Q.customer_churn_flags(t["customer_account"], t["rental"], t["payment"])
+
+
 def gold_city_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.gold_city_category_summary(gold_view(spark, source_dir))
 
@@ -338,8 +362,6 @@ def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_publish_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the stored gold layer and read the database table back."""
-    from lakestrata.sources.jdbc import read_jdbc
-
     paths = _layers(spark, source_dir, fresh=False)
     database = default_database(spark, source_dir)
     M.run_medallion(spark, read_tables(spark, source_dir), paths)
@@ -348,16 +370,12 @@ def gold_publish_database(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.plans.quarantine import run_quarantine
-
     paths = _layers(spark, source_dir, fresh=True)
     bronze = M.run_bronze(spark, read_tables(spark, source_dir), paths)
     return run_quarantine(spark, bronze, f"{paths.bronze.rsplit('/', 1)[0]}/quarantine")
 
 
 def bronze_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.plans.incremental import IncrementalBronze
-
     root = job_path(spark, "incremental", source_key(source_dir))
     job = IncrementalBronze(spark, root)
     job.run(read_tables(spark, source_dir))
@@ -381,32 +399,22 @@ def payments_of_june(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _metadata(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.sources.inspection import parse_metadata_documents
-
     return parse_metadata_documents(_t(spark, source_dir, "table_metadata"))
 
 
 def table_metadata_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.sources.inspection import metadata_summary
-
     return metadata_summary(_metadata(spark, source_dir))
 
 
 def table_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.sources.inspection import snapshots
-
     return snapshots(_metadata(spark, source_dir))
 
 
 def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.sources.inspection import history
-
     return history(_metadata(spark, source_dir))
 
 
 def table_metadata_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lakestrata.sources.inspection import metadata_log
-
     return metadata_log(_metadata(spark, source_dir))
 
 
@@ -418,26 +426,22 @@ INVENTORY_NAMESPACE = "dvd_inv"
 
 def table_create_or_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the account table as ``dvd.customer_copy`` and read it back."""
-    from lakestrata.sources.catalog import create_or_replace_table
-
-    return create_or_replace_table(_t(spark, source_dir, "customer_account"), ACCOUNT_COPY)
+    return CT.create_or_replace_table(_t(spark, source_dir, "customer_account"), ACCOUNT_COPY)
 
 
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published account table read by qualified name through SQL; the
     API read gives the same rows."""
-    from lakestrata.sources.catalog import create_or_replace_table, read_catalog_table_sql
 
     accounts = _t(spark, source_dir, "customer_account")
-    create_or_replace_table(accounts, ACCOUNT_COPY)
-    return read_catalog_table_sql(spark, ACCOUNT_COPY, accounts.columns)
+    CT.create_or_replace_table(accounts, ACCOUNT_COPY)
+    return CT.read_catalog_table_sql(spark, ACCOUNT_COPY, accounts.columns)
 
 
 def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the accounts twice in namespace ``dvd_inv``, make it current
     and list its tables; the previous current namespace is restored
     afterwards."""
-    from lakestrata.sources import catalog as CT
 
     accounts = _t(spark, source_dir, "customer_account")
     for name in ("accounts_a", "accounts_b"):
@@ -460,8 +464,6 @@ def _stream_source(source_dir: str, name: str) -> str:
 
 def rental_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the rental feed as a stream into day-partitioned bronze files."""
-    from lakestrata.streaming.landing import land_rental_stream, read_landed
-
     root = run_path(spark, "streams", "rental_bronze")
     land_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/data", f"{root}/checkpoint")
     return read_landed(spark, f"{root}/data")
@@ -469,8 +471,6 @@ def rental_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue maintained from the payment feed read as a stream."""
-    from lakestrata.streaming.revenue import maintain_daily_revenue, read_daily_revenue
-
     root = run_path(spark, "streams", "daily_revenue")
     maintain_daily_revenue(
         spark,
@@ -484,8 +484,6 @@ def payment_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFr
 
 def rental_stream_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rental state maintained from the rental feed read as a stream."""
-    from lakestrata.streaming.upsert import rental_state_table, upsert_rental_stream
-
     root = run_path(spark, "streams", "rental_state")
     upsert_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/table", f"{root}/checkpoint")
     return rental_state_table(spark, f"{root}/table").read()

@@ -456,6 +456,34 @@ SELECT store_id, month, count(*) AS rentals,
        count(*) FILTER (WHERE NOT open AND on_time IS NULL) AS no_due_date
 FROM d GROUP BY 1, 2"""
 
+STAFF_MONTHLY_PERFORMANCE_SQL = f"""WITH {_CURRENT}, {_PAYMENTS},
+handled AS (SELECT staff_id, strftime(rental_date, '%Y-%m') AS month, count(*) AS rentals
+            FROM current_rental GROUP BY 1, 2),
+taken AS (SELECT staff_id, strftime(payment_date, '%Y-%m') AS month, count(*) AS payments,
+                 sum(amount) AS revenue
+          FROM unique_payment GROUP BY 1, 2)
+SELECT coalesce(h.staff_id, t.staff_id) AS staff_id, coalesce(h.month, t.month) AS month,
+       coalesce(h.rentals, 0) AS rentals, coalesce(t.payments, 0) AS payments,
+       CAST(coalesce(t.revenue, 0) AS DECIMAL(15,2)) AS revenue
+FROM handled h FULL OUTER JOIN taken t ON h.staff_id = t.staff_id AND h.month = t.month"""
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""WITH {_CURRENT}, {_PAYMENTS},
+last AS (SELECT customer_id, max(rental_date) AS last_rental FROM current_rental
+         WHERE rental_date <= TIMESTAMP '2005-08-24 00:00:00' GROUP BY 1),
+paid AS (SELECT customer_id, sum(amount) AS paid FROM unique_payment GROUP BY 1),
+d AS (
+  SELECT c.customer_id, l.last_rental,
+         CAST(floor((epoch_us(TIMESTAMP '2005-08-24 00:00:00') - epoch_us(l.last_rental))
+                    / 86400000000) AS INTEGER) AS days_since_last_rental,
+         CAST(coalesce(p.paid, 0) AS DECIMAL(15,2)) AS total_paid
+  FROM customer_account c
+  LEFT JOIN last l ON c.customer_id = l.customer_id
+  LEFT JOIN paid p ON c.customer_id = p.customer_id
+)
+SELECT *, CASE WHEN last_rental IS NULL THEN 'never' WHEN days_since_last_rental > 30 THEN 'lapsed'
+               ELSE 'active' END AS status
+FROM d"""
+
 # ------------------------------------------------------- column rewrites --
 
 PAYMENTS_WITH_REPORT_DATE_SQL = "SELECT *, '2005-08-24' AS report_date FROM payment"

@@ -37,6 +37,8 @@ CASES = {
     "payment_reconciliation": S.PAYMENT_RECONCILIATION_SQL,
     "store_daily_summary": S.STORE_DAILY_SUMMARY_SQL,
     "rental_return_punctuality": S.RENTAL_RETURN_PUNCTUALITY_SQL,
+    "staff_monthly_performance": S.STAFF_MONTHLY_PERFORMANCE_SQL,
+    "customer_churn_flags": S.CUSTOMER_CHURN_FLAGS_SQL,
     "payments_with_report_date": S.PAYMENTS_WITH_REPORT_DATE_SQL,
     "addresses_blank_to_null": S.ADDRESSES_BLANK_TO_NULL_SQL,
     "addresses_with_defaults": S.ADDRESSES_WITH_DEFAULTS_SQL,
