@@ -68,7 +68,10 @@ class CurrentStateTable:
         incoming = batch.select([f.name for f in self.schema.fields]).withColumn(
             BUCKET, self._bucket()
         )
-        touched = incoming.select(BUCKET).distinct()
+        # Bucket numbers are few (a hash modulus, or key ranges of
+        # ``bucket_width`` keys), so the touched ones are broadcast and
+        # dynamic partition pruning reads only their folders.
+        touched = F.broadcast(incoming.select(BUCKET).distinct())
         existing = self.stored().join(touched, BUCKET, "left_semi")
         merged = latest_versions(
             existing.unionByName(incoming), self.key, self.version

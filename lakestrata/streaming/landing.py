@@ -11,6 +11,7 @@ same batch, a later batch or a replayed batch after a restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +32,9 @@ def new_rows(batch: DataFrame, landed: DataFrame, partition: str) -> DataFrame:
     """Distinct rows of ``batch`` that ``landed`` does not hold yet; only the
     landed partitions the batch touches are read."""
     rows = batch.distinct()
-    touched = rows.select(partition).distinct()
+    # Partition values are calendar days, bounded by the calendar, so they
+    # are broadcast and dynamic partition pruning reads only those days.
+    touched = F.broadcast(rows.select(partition).distinct())
     stored = landed.join(touched, partition, "left_semi").select(*rows.columns)
     return rows.subtract(stored)
 

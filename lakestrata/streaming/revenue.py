@@ -49,7 +49,9 @@ def revenue_batch(spark: SparkSession, ledger: str, revenue: str):
             .dropDuplicates(["payment_id"])
             .withColumn("day", F.to_date("payment_date"))
         )
-        touched = payments.select("day").distinct()
+        # Calendar days are few, so they are broadcast and dynamic partition
+        # pruning reads only the touched days of the ledger.
+        touched = F.broadcast(payments.select("day").distinct())
         counted = read_lake(spark, ledger, schema=LEDGER).join(touched, "day", "left_semi")
         fresh = payments.join(counted.select("payment_id"), "payment_id", "left_anti")
         append_lake(fresh.hint("rebalance", "day"), ledger, partition_by=["day"])
