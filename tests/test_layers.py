@@ -101,3 +101,26 @@ def test_incremental_merge_converges(spark, tables):
     job.run(tables)
     job.run(tables)
     same(job.read(), M.bronze_frame(tables, lookback_days=None))
+
+
+def test_rerun_after_stop_discards_partial_output(spark, tables):
+    import uuid
+
+    from lakestrata.sources.jdbc import read_jdbc, write_jdbc
+
+    paths = M.LayerPaths.under(scratch())
+    url = f"jdbc:derby:memory:stop{uuid.uuid4().hex[:8]};create=true"
+    database = M.DatabaseTarget(url=url, table="rental_gold")
+    lazy = M.gold_frame(M.silver_frame(M.bronze_frame(tables)))
+    # A stopped run: bronze done, silver holding only early days, gold
+    # holding a day of another as-of date, the database holding rows twice.
+    M.run_bronze(spark, tables, paths)
+    bronze = M.read_layer(spark, paths.bronze, M.BRONZE)
+    early = bronze.where(F.col("partition_date") < F.lit("2005-07-01").cast("date"))
+    M.write_layer(M.silver_frame(early), paths.silver, "partition_date")
+    stale = lazy.withColumn("partitionDate", F.lit("1999-01-01"))
+    L.write_lake(stale, paths.gold, ["partitionDate"])
+    write_jdbc(stale.unionByName(stale), url, "rental_gold", mode="overwrite")
+    gold = M.run_medallion(spark, tables, paths, database=database)
+    same(gold, lazy)
+    same(read_jdbc(spark, url, "rental_gold").select(*lazy.columns), lazy)
