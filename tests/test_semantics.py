@@ -4,6 +4,7 @@ tests): legacy coercions, white space, window bounds, renames, rendering."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,8 +93,6 @@ def test_cast_all_to_string_rendering(spark):
         (dt.datetime(2005, 5, 24, 22, 53, 30), dt.date(2005, 5, 24), True, -1.5, ["x", "y"], " s "),
         (dt.datetime(2005, 5, 24, 22, 53, 30, 250000), None, False, 0, [], ""),
     ]
-    from decimal import Decimal
-
     rows = [(t, d, b, Decimal(str(m)), a, s) for t, d, b, m, a, s in rows]
     got = C.cast_all_to_string(spark.createDataFrame(rows, schema)).collect()
     assert [tuple(r) for r in got] == [
@@ -131,3 +130,33 @@ def test_latest_versions_keeps_newest(spark):
     df = spark.createDataFrame(rows, "k int, v int, payload string")
     got = sorted(tuple(r) for r in latest_versions(df, "k", "v").collect())
     assert got == [(1, 3, "new"), (2, 5, "only"), (3, 4, "a")]
+
+
+def test_released_before_cutoff(spark):
+    df = spark.createDataFrame([(2024,), (2025,), (None,), (2026,)], "release_year int")
+    assert kept(df, P.released_before("release_year", 2025), "release_year") == [2024]
+
+
+def test_exclude_value_is_case_sensitive(spark):
+    df = spark.createDataFrame([("Horror",), ("horror",), (None,), ("Drama",)], "name string")
+    assert kept(df, P.differs_from("name", "Horror"), "name") == ["Drama", "horror"]
+
+
+def test_allowlist_is_exact(spark):
+    cities = ["London", "london", "London ", "Saint‑Denis", "Saint-Denis", None, "Ourense (Orense)"]
+    df = spark.createDataFrame([(c,) for c in cities], "city string")
+    assert kept(df, P.one_of("city", P.GOLD_CITIES), "city") == sorted(
+        ["London", "Saint-Denis", "Ourense (Orense)"]
+    )
+
+
+def test_payments_multiply_rentals(spark):
+    from lakestrata.operators.joins import join_payments
+
+    rentals = spark.createDataFrame([(1,), (2,)], "rental_id bigint")
+    payments = spark.createDataFrame(
+        [(10, 1, Decimal("1.00"), None), (11, 1, Decimal("2.00"), None), (12, None, Decimal("3.00"), None)],
+        "payment_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp_ntz",
+    )
+    got = sorted((r.rental_id, r.payment_id) for r in join_payments(rentals, payments).collect())
+    assert got == [(1, 10), (1, 11), (2, None)]
