@@ -61,6 +61,8 @@ CASES = {
     "table_metadata_scan": S.TABLE_METADATA_SCAN_SQL,
     "column_null_profile": S.COLUMN_NULL_PROFILE_SQL,
     "catalog_inventory": S.CATALOG_INVENTORY_SQL,
+    "table_create_or_replace": S.ACCOUNTS_SQL,
+    "table_scan": S.ACCOUNTS_SQL,
     "table_snapshots": S.TABLE_SNAPSHOTS_SQL,
     "table_history": S.TABLE_HISTORY_SQL,
     "table_metadata_log": S.TABLE_METADATA_LOG_SQL,
