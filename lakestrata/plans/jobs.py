@@ -21,6 +21,7 @@ from lakestrata.operators.contracts import TRANSACTION_INTAKE_CONTRACT, validate
 from lakestrata.operators.versions import current_rentals, unique_payments
 from lakestrata.plans import medallion as M
 from lakestrata.plans import reports as Q
+from lakestrata.plans.compare import partition_diff
 from lakestrata.plans.funnel import layer_filter_funnel
 from lakestrata.plans.incremental import IncrementalBronze
 from lakestrata.plans.quarantine import run_quarantine
@@ -182,6 +183,18 @@ def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.customer_churn_flags(t["customer_account"], t["rental"], t["payment"])
 
 
+PREVIOUS_AS_OF = "2005-08-17"
+
+
+def gold_partition_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the default run changes in gold, per rental day, against the run
+    a week earlier (same lookback); the report date is ignored."""
+    tables = read_tables(spark, source_dir)
+    before = M.gold_frame(M.silver_frame(M.bronze_frame(tables, as_of=PREVIOUS_AS_OF), PREVIOUS_AS_OF))
+    after = M.gold_frame(M.silver_frame(M.bronze_frame(tables)))
+    return partition_diff(before, after, "partitionDate", ignore=("reportDate",))
+
+
 def gold_city_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.gold_city_category_summary(gold_view(spark, source_dir))
 

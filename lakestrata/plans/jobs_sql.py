@@ -193,6 +193,29 @@ GOLD_TRANSACTIONS_SQL = (
     + _GOLD_KEEP
 )
 
+_PREVIOUS_WINDOW = (
+    "rental_date BETWEEN TIMESTAMP '2005-05-09 00:00:00' AND TIMESTAMP '2005-08-17 00:00:00'"
+)
+_GOLD_COLUMNS = ", ".join(_gold_column(s, n) for s, n in _WAREHOUSE)
+
+GOLD_PARTITION_DIFF_SQL = f"""WITH {_CURRENT},
+{_PAYMENTS},
+{_extract_cte(_WINDOW)},
+{_extract_cte(_PREVIOUS_WINDOW).replace("extract AS", "previous_extract AS", 1)},
+after AS (SELECT {_GOLD_COLUMNS}, CAST(CAST(rental_date AS DATE) AS VARCHAR) AS partitionDate
+          FROM extract WHERE {_GOLD_KEEP}),
+before AS (SELECT {_GOLD_COLUMNS}, CAST(CAST(rental_date AS DATE) AS VARCHAR) AS partitionDate
+           FROM previous_extract WHERE {_GOLD_KEEP}),
+added AS (SELECT * FROM after EXCEPT ALL SELECT * FROM before),
+removed AS (SELECT * FROM before EXCEPT ALL SELECT * FROM after),
+days AS (SELECT partitionDate FROM after UNION SELECT partitionDate FROM before)
+SELECT d.partitionDate AS partition_date,
+       (SELECT count(*) FROM before b WHERE b.partitionDate IS NOT DISTINCT FROM d.partitionDate) AS rows_before,
+       (SELECT count(*) FROM after a WHERE a.partitionDate IS NOT DISTINCT FROM d.partitionDate) AS rows_after,
+       (SELECT count(*) FROM added x WHERE x.partitionDate IS NOT DISTINCT FROM d.partitionDate) AS added,
+       (SELECT count(*) FROM removed x WHERE x.partitionDate IS NOT DISTINCT FROM d.partitionDate) AS removed
+FROM days d"""
+
 GOLD_CITY_CATEGORY_SUMMARY_SQL = (
     _WITH_EXTRACT
     + f""", gold AS (SELECT * FROM extract WHERE {_GOLD_KEEP}),
