@@ -15,10 +15,10 @@ from lakestrata.sources.lake import read_lake, write_lake
 from lakestrata.sources.tables import read_tables
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -52,3 +52,34 @@ def test_layer_read_prunes_days(spark, sf_dir):
 def test_current_rentals_use_partial_limit(spark, sf_dir):
     plan = plan_of(jobs.daily_counts(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_account_is_split_without_broadcast(spark):
+    """With broadcasts off, the shuffle join on the account key meets the
+    hot account (a tenth of all rentals) and adaptive execution splits it."""
+    from tests.conftest import data_root
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "32",
+        "lakestrata.broadcast.maxRows": "0",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = M.extract_frame(read_tables(spark, str(data_root() / "sf0.1")))
+        df.collect()
+        plan = plan_of(df, "simple")
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true) [customer_id" in plan
