@@ -49,6 +49,7 @@ PROFILED_TABLES = RENTAL_TABLES + ("table_metadata", "txn_intake")
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One source table of the folder."""
     return read_table(spark, source_dir, name)
 
 
@@ -56,34 +57,47 @@ def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def date_range_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest rental timestamp over all delivered rows."""
     return R.date_range_profile(_t(spark, source_dir, "rental"), "rental_date")
 
 
 def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals per calendar day, ascending, to spot gaps and spikes in the
+    feed."""
     return R.daily_counts(current_rentals(_t(spark, source_dir, "rental")), "rental_date")
 
 
 def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rental rows (repeats and versions counted) with a printable message."""
     return X.row_count(_t(spark, source_dir, "rental"))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs and blank strings per column of every source table, for data-quality
+    review."""
     return R.column_null_profile(read_tables(spark, source_dir, PROFILED_TABLES))
 
 
 def key_skew_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most frequent accounts and copies of the rental feed and their share of
+    rows, which shows where joins and groupings meet hot keys."""
     return R.key_skew_profile(_t(spark, source_dir, "rental"))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rental day, rows delivered more than a day after their last event and
+    the longest delay."""
     return R.late_arrival_report(_t(spark, source_dir, "rental"))
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each join of the extract whose key finds no partner, per relation."""
     return R.orphan_key_report(read_tables(spark, source_dir))
 
 
 def layer_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows left after each join and filter step from the joined extract to gold,
+    for one run."""
     return layer_filter_funnel(read_tables(spark, source_dir))
 
 
@@ -91,10 +105,12 @@ def layer_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An analyst's aggregate over all payment rows, given as SQL text."""
     return X.aggregate_expression(_t(spark, source_dir, "payment"), PAYMENT_TOTALS)
 
 
 def large_payments_of_staff_two(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows selected by a SQL predicate given as text."""
     return X.filter_expression(_t(spark, source_dir, "payment"), LARGE_STAFF_TWO_PAYMENTS)
 
 
@@ -106,14 +122,17 @@ def payment_cents(df: DataFrame) -> DataFrame:
 
 
 def payments_in_cents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments passed through a caller-supplied DataFrame function."""
     return X.apply_transform(_t(spark, source_dir, "payment"), payment_cents)
 
 
 def accounts_with_full_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with a column computed from SQL expression text."""
     return X.add_column_expression(_t(spark, source_dir, "customer_account"), "full_name", FULL_NAME)
 
 
 def intake_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the landed transactions' schema contract, per check."""
     return validate_contract(_t(spark, source_dir, "txn_intake"), TRANSACTION_INTAKE_CONTRACT)
 
 
@@ -121,64 +140,80 @@ def intake_contract_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with repeated deliveries removed, one row per payment."""
     return unique_payments(_t(spark, source_dir, "payment"))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, revenue and refunds per day, each payment once."""
     return Q.daily_revenue(_t(spark, source_dir, "payment"))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and revenue per film category, each payment once in every category
+    of its film."""
     t = read_tables(spark, source_dir)
     return Q.revenue_by_category(t["payment"], t["rental"], t["inventory"], t["film_category"], t["category"])
 
 
 def customer_rental_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: current rentals, first and last rental, total paid."""
     t = read_tables(spark, source_dir)
     return Q.customer_rental_summary(t["customer_account"], t["rental"], t["payment"])
 
 
 def top_films_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most rented films of each month."""
     t = read_tables(spark, source_dir)
     return Q.top_films_by_month(t["rental"], t["inventory"], t["film"])
 
 
 def overdue_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals past their due date and not returned as of 2005-08-24."""
     t = read_tables(spark, source_dir)
     return Q.overdue_rentals(t["rental"], t["inventory"], t["film"])
 
 
 def unpaid_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals that no payment refers to."""
     t = read_tables(spark, source_dir)
     return Q.unpaid_rentals(t["rental"], t["payment"])
 
 
 def inventory_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per copy: current rentals, distinct renting accounts and the last rental."""
     t = read_tables(spark, source_dir)
     return Q.inventory_utilization(t["inventory"], t["rental"])
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current rental's payments against its film's rental rate, classified."""
     t = read_tables(spark, source_dir)
     return Q.payment_reconciliation(t["rental"], t["payment"], t["inventory"], t["film"])
 
 
 def store_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals and revenue per store of the rented copy and rental day."""
     t = read_tables(spark, source_dir)
     return Q.store_daily_summary(t["rental"], t["inventory"], t["payment"])
 
 
 def rental_return_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and month: rentals returned on time, late, not at all, or without
+    a due date."""
     t = read_tables(spark, source_dir)
     return Q.return_punctuality(t["rental"], t["inventory"], t["film"])
 
 
 def staff_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staff member and month: rentals handled, payments taken, revenue."""
     t = read_tables(spark, source_dir)
     return Q.staff_monthly_performance(t["rental"], t["payment"])
 
 
 def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: last rental up to the as-of date, days since, total paid and a
+    churn status."""
     t = read_tables(spark, source_dir)
     return Q.customer_churn_flags(t["customer_account"], t["rental"], t["payment"])
 
@@ -196,18 +231,22 @@ def gold_partition_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_city_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals, payments and amount per city and category of the gold view."""
     return Q.gold_city_category_summary(gold_view(spark, source_dir))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct renting accounts per day from mergeable sketches."""
     return K.approx_distinct_per_day(current_rentals(_t(spark, source_dir, "rental")))
 
 
 def approx_rental_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile rental hours per staff member."""
     return K.approx_duration_quantiles(current_rentals(_t(spark, source_dir, "rental")))
 
 
 def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts holding a large share of current rentals, with estimated counts."""
     return K.approx_heavy_hitters(current_rentals(_t(spark, source_dir, "rental")))
 
 
@@ -215,31 +254,39 @@ def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payments_with_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments stamped with the run's report date."""
     return C.stamp_report_date(_t(spark, source_dir, "payment"), M.DEFAULT_AS_OF)
 
 
 def addresses_blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses with empty strings turned into NULL."""
     return C.blank_to_null(_t(spark, source_dir, "address"))
 
 
 def addresses_with_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses with blanks cleaned and missing postal codes and second lines
+    defaulted."""
     return C.fill_defaults(C.blank_to_null(_t(spark, source_dir, "address")), C.ADDRESS_DEFAULTS)
 
 
 def bronze_without_audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bronze rows without the rental, account, address and copy update stamps."""
     bronze = M.bronze_frame(read_tables(spark, source_dir))
     return C.drop_columns(bronze, AUDIT_COLUMNS)
 
 
 def accounts_with_warehouse_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts renamed through the warehouse name dictionary."""
     return C.rename_by_dictionary(_t(spark, source_dir, "customer_account"), WAREHOUSE_NAMES)
 
 
 def rentals_with_partition_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rentals with their calendar day as the partition column."""
     return C.derive_partition_date(_t(spark, source_dir, "rental"), "rental_date", "partition_date")
 
 
 def accounts_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with every value rendered as text."""
     return C.cast_all_to_string(_t(spark, source_dir, "customer_account"))
 
 
@@ -247,30 +294,37 @@ def accounts_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rental_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current rental with its account's address and city."""
     t = read_tables(spark, source_dir)
     return J.join_customer_geography(current_rentals(t["rental"]), t["customer_account"], t["address"], t["city"])
 
 
 def rental_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals with one row per payment (unpaid rentals once)."""
     t = read_tables(spark, source_dir)
     return J.join_payments(current_rentals(t["rental"]), unique_payments(t["payment"]))
 
 
 def rental_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current rental with its copy's film and title."""
     t = read_tables(spark, source_dir)
     return J.join_inventory_film(current_rentals(t["rental"]), t["inventory"], t["film"])
 
 
 def film_category_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films with their category names through the bridge table."""
     t = read_tables(spark, source_dir)
     return J.film_categories(t["film"], t["film_category"], t["category"])
 
 
 def rental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide extract of the default window, denormalized through the eight left
+    joins."""
     return M.extract_frame(read_tables(spark, source_dir))
 
 
 def rental_account_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals with account and address columns picked by qualified name."""
     t = read_tables(spark, source_dir)
     return J.qualified_projection(current_rentals(t["rental"]), t["customer_account"], t["address"])
 
@@ -279,21 +333,25 @@ def rental_account_address(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rentals_in_lookback_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rentals inside the default 100-day window."""
     rental = _t(spark, source_dir, "rental")
     date_type = rental.schema["rental_date"].dataType
     return rental.where(P.in_lookback_window("rental_date", date_type, M.DEFAULT_AS_OF, M.DEFAULT_LOOKBACK_DAYS))
 
 
 def accounts_with_consistent_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose boolean and integer activity flags agree."""
     return _t(spark, source_dir, "customer_account").where(P.flags_agree("activebool", "active"))
 
 
 def films_released_before(spark: SparkSession, source_dir: str, cutoff_year: int | None = None) -> DataFrame:
+    """Films released before the cutoff year (default: the current year)."""
     year = M.default_cutoff_year() if cutoff_year is None else cutoff_year
     return _t(spark, source_dir, "film").where(P.released_before("release_year", year))
 
 
 def films_with_clean_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films whose title, white space removed, is 3 to 60 ASCII letters or digits."""
     return _t(spark, source_dir, "film").where(P.title_is_clean("title"))
 
 
@@ -305,6 +363,7 @@ def films_with_long_length_text(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def film_categories_without_horror(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Film-category rows without the Horror category."""
     t = read_tables(spark, source_dir, ("film_category", "category"))
     names = t["category"].select(F.col("category_id").alias("cat_id"), "name")
     return (
@@ -316,6 +375,7 @@ def film_categories_without_horror(spark: SparkSession, source_dir: str) -> Data
 
 
 def gold_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities in the gold allowlist, matched exactly."""
     return _t(spark, source_dir, "city").where(P.one_of("city", P.GOLD_CITIES))
 
 
@@ -329,6 +389,8 @@ def gold_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _layers(spark: SparkSession, source_dir: str, fresh: bool) -> M.LayerPaths:
+    """Layer folders for a source folder: fresh per call, or stable so reruns
+    replace them."""
     key = source_key(source_dir)
     root = run_path(spark, "medallion", key) if fresh else job_path(spark, "medallion", key)
     return M.LayerPaths.under(root)
@@ -349,17 +411,20 @@ def default_database(spark: SparkSession, source_dir: str, table: str = M.GOLD_T
 
 
 def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store bronze for the default run and read it back."""
     paths = _layers(spark, source_dir, fresh=True)
     return M.run_bronze(spark, read_tables(spark, source_dir), paths)
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store bronze and silver for the default run and read silver back."""
     paths = _layers(spark, source_dir, fresh=True)
     M.run_bronze(spark, read_tables(spark, source_dir), paths)
     return M.run_silver(spark, paths)
 
 
 def gold_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all three layers, publish gold to the database and read gold back."""
     paths = _layers(spark, source_dir, fresh=True)
     return M.run_medallion(
         spark, read_tables(spark, source_dir), paths, database=default_database(spark, source_dir)
@@ -367,6 +432,7 @@ def gold_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The layered load into stable folders, so a rerun replaces each layer."""
     paths = _layers(spark, source_dir, fresh=False)
     return M.run_medallion(
         spark, read_tables(spark, source_dir), paths, database=default_database(spark, source_dir)
@@ -383,12 +449,14 @@ def gold_publish_database(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the bronze rows silver rejects, with their first failing check."""
     paths = _layers(spark, source_dir, fresh=True)
     bronze = M.run_bronze(spark, read_tables(spark, source_dir), paths)
     return run_quarantine(spark, bronze, f"{paths.bronze.rsplit('/', 1)[0]}/quarantine")
 
 
 def bronze_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One incremental bronze run from the stored high-water mark."""
     root = job_path(spark, "incremental", source_key(source_dir))
     job = IncrementalBronze(spark, root)
     job.run(read_tables(spark, source_dir))
@@ -412,22 +480,27 @@ def payments_of_june(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table metadata documents, parsed."""
     return parse_metadata_documents(_t(spark, source_dir, "table_metadata"))
 
 
 def table_metadata_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per metadata document with its main fields."""
     return metadata_summary(_metadata(spark, source_dir))
 
 
 def table_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every commit of each table from its newest document."""
     return snapshots(_metadata(spark, source_dir))
 
 
 def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each snapshot became current and whether it is a current ancestor."""
     return history(_metadata(spark, source_dir))
 
 
 def table_metadata_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every metadata version of each table with the snapshot current at that time."""
     return metadata_log(_metadata(spark, source_dir))
 
 
