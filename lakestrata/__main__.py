@@ -24,6 +24,7 @@ STAGES = ("medallion", "bronze", "silver", "gold", "incremental")
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """The command's stage and options."""
     parser = argparse.ArgumentParser(prog="lakestrata", description=__doc__.splitlines()[0])
     parser.add_argument("stage", choices=STAGES)
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet")
@@ -38,6 +39,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the chosen stage; returns the exit status."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(args.master) if args.master else build_session_from_submit()
     paths = M.LayerPaths.under(args.layers)

@@ -66,6 +66,7 @@ def fill_defaults(
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop the named columns; the others keep their order."""
     return df.drop(*names)
 
 

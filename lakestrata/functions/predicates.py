@@ -57,6 +57,7 @@ def midnight_literal(day: dt.date, data_type: T.DataType) -> Column:
 
 
 def window_bounds(as_of: dt.date | str, lookback_days: int) -> tuple[dt.date, dt.date]:
+    """First and last day of the lookback window ending at ``as_of``."""
     end = as_date(as_of)
     return end - dt.timedelta(days=lookback_days), end
 
@@ -81,6 +82,7 @@ def flags_agree(bool_column: str, int_column: str) -> Column:
 
 
 def released_before(column: str, cutoff_year: int) -> Column:
+    """Release year strictly before the cutoff; NULL drops."""
     return F.col(column) < F.lit(cutoff_year)
 
 
@@ -97,8 +99,10 @@ def numeric_text_above(column: str, threshold: int) -> Column:
 
 
 def differs_from(column: str, value: str) -> Column:
+    """The value differs from ``value``, case-sensitively; NULL drops."""
     return F.col(column) != F.lit(value)
 
 
 def one_of(column: str, values: tuple[str, ...] | list[str]) -> Column:
+    """The value is exactly one of ``values``; NULL drops."""
     return F.col(column).isin(list(values))

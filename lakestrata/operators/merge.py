@@ -55,6 +55,7 @@ class CurrentStateTable:
         write_lake(empty, self.path, partition_by=[BUCKET], mode="append")
 
     def stored(self) -> DataFrame:
+        """The stored rows with their bucket column."""
         return read_lake(self.spark, self.path, schema=self.stored_schema)
 
     def read(self) -> DataFrame:

@@ -72,12 +72,14 @@ def default_cutoff_year() -> int:
 
 @dataclass(frozen=True)
 class LayerPaths:
+    """Folders of the bronze, silver and gold datasets."""
     bronze: str
     silver: str
     gold: str
 
     @classmethod
     def under(cls, root: str) -> "LayerPaths":
+        """The three layer folders under one root folder."""
         root = root.rstrip("/")
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
@@ -181,6 +183,7 @@ def quarantine_frame(bronze: DataFrame, cutoff_year: int | None = None) -> DataF
 
 
 def gold_filters() -> list[tuple[str, Column]]:
+    """Gold's rules in the order they apply, each true when the row is kept."""
     return [
         ("length", numeric_text_above("length", LENGTH_THRESHOLD)),
         ("category", differs_from("category_name", EXCLUDED_CATEGORY)),
@@ -231,6 +234,7 @@ def run_bronze(
     as_of: dt.date | str = DEFAULT_AS_OF,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Replace bronze with the run's rows and read it back with its schema."""
     write_layer(bronze_frame(tables, as_of, lookback_days), paths.bronze, "partition_date")
     return read_layer(spark, paths.bronze, BRONZE)
 
@@ -241,6 +245,7 @@ def run_silver(
     as_of: dt.date | str = DEFAULT_AS_OF,
     cutoff_year: int | None = None,
 ) -> DataFrame:
+    """Replace silver from the stored bronze and read it back with its schema."""
     bronze = read_layer(spark, paths.bronze, BRONZE)
     write_layer(silver_frame(bronze, as_of, cutoff_year), paths.silver, "partition_date")
     return read_layer(spark, paths.silver, SILVER)
@@ -249,6 +254,8 @@ def run_silver(
 def run_gold(
     spark: SparkSession, paths: LayerPaths, database: DatabaseTarget | None = None
 ) -> DataFrame:
+    """Replace gold from the stored silver, publish it when a database is
+        given, and read it back with its schema."""
     silver = read_layer(spark, paths.silver, SILVER)
     write_layer(gold_frame(silver), paths.gold, "partitionDate")
     gold = read_layer(spark, paths.gold, GOLD)

@@ -54,10 +54,12 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create the namespace unless it exists."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The table's partition columns, in order."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
@@ -118,6 +120,7 @@ def read_catalog_table_sql(
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the name resolves to a table."""
     return spark.catalog.tableExists(table)
 
 

@@ -23,6 +23,7 @@ RENTAL_TABLES = (
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """The Parquet dataset of one source table in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

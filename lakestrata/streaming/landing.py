@@ -40,6 +40,7 @@ def new_rows(batch: DataFrame, landed: DataFrame, partition: str) -> DataFrame:
 
 
 def land_batch(spark: SparkSession, target: str):
+    """The micro-batch function that lands new rental rows in ``target``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = derive_partition_date(batch.select([f.name for f in RENTAL.fields]))
         landed = read_lake(spark, target, schema=LANDED)
@@ -67,5 +68,6 @@ def land_rental_stream(
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
+    """The landed rows with their partition day."""
     return read_lake(spark, target, schema=LANDED).select([f.name for f in LANDED.fields])
 

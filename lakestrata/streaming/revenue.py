@@ -43,6 +43,8 @@ def daily_totals(payments: DataFrame) -> DataFrame:
 
 
 def revenue_batch(spark: SparkSession, ledger: str, revenue: str):
+    """The micro-batch function that counts new payments and refreshes the
+    totals of the days they touch."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         payments = (
             batch.select([f.name for f in PAYMENT.fields])
@@ -78,6 +80,7 @@ def maintain_daily_revenue(
 
 
 def read_daily_revenue(spark: SparkSession, revenue: str) -> DataFrame:
+    """The maintained daily totals."""
     return read_lake(spark, revenue, schema=DAILY_REVENUE).select(
         "day", "payments", "revenue", "refunds"
     )
