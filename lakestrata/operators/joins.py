@@ -53,28 +53,55 @@ def row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most
-    ``max_rows`` rows and ``max_bytes`` bytes.
-
-    The check sizes at most ``max_rows + 1`` rows (a limit stops the scan
-    early); only one number per row leaves the scanning tasks, so it stays
-    cheap when the table turns out to be large.  Beyond either bound the join is left to Spark: a shuffle
-    join, which adaptive execution may still turn into a broadcast once it
-    has measured the shuffled side, and whose hot keys it splits.
-    """
+def _bounds(df: DataFrame, max_rows: int | None, max_bytes: int | None) -> tuple[int, int]:
     conf = df.sparkSession.conf
     if max_rows is None:
         max_rows = int(conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
     if max_bytes is None:
         max_bytes = int(conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
-    sizes = df.select(row_bytes(df).alias("_bytes")).limit(max_rows + 1)
-    rows, size = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return max_rows, max_bytes
+
+
+def broadcast_all_if_bounded(
+    *frames: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> list[DataFrame]:
+    """Each frame marked for broadcast only when it provably holds at most
+    ``max_rows`` rows and ``max_bytes`` bytes.
+
+    One job sizes every frame: each contributes at most ``max_rows + 1``
+    row sizes (a limit stops its scan early), so only one number per row
+    leaves the scanning tasks and the check stays cheap when a frame turns
+    out to be large.  Beyond either bound a frame is left to Spark: a
+    shuffle join, which adaptive execution may still turn into a broadcast
+    once it has measured the shuffled side, and whose hot keys it splits.
+    """
+    if not frames:
+        return []
+    max_rows, max_bytes = _bounds(frames[0], max_rows, max_bytes)
+    sizes = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("_frame"), row_bytes(df).alias("_bytes")).limit(max_rows + 1)
+        sizes = part if sizes is None else sizes.unionByName(part)
+    measured = {
+        r["_frame"]: (r["rows"], r["bytes"])
+        for r in sizes.groupBy("_frame")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_bytes").alias("bytes"))
+        .collect()
+    }
+    result = []
+    for i, df in enumerate(frames):
+        rows, size = measured.get(i, (0, 0))
+        small = rows <= max_rows and (size or 0) <= max_bytes
+        result.append(F.broadcast(df) if small else df)
+    return result
+
+
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """``df`` marked for broadcast only when it provably holds at most
+    ``max_rows`` rows and ``max_bytes`` bytes (see ``broadcast_all_if_bounded``)."""
+    return broadcast_all_if_bounded(df, max_rows=max_rows, max_bytes=max_bytes)[0]
 
 
 def customer_geography(
@@ -201,9 +228,11 @@ def denormalize_rentals(
         F.col("inventory_id").alias("rented_inventory_id"),
     )
     pay = payments_by_rental.select("rental_id", "payment_id", "amount", "payment_date")
-    geo = broadcast_if_bounded(geography.withColumnRenamed("customer_id", "geo_customer_id"))
-    cat = broadcast_if_bounded(catalog)
-    films = broadcast_if_bounded(film_details(film))
+    geo, cat, films = broadcast_all_if_bounded(
+        geography.withColumnRenamed("customer_id", "geo_customer_id"),
+        catalog,
+        film_details(film),
+    )
     joined = (
         fact.join(pay, "rental_id", "left")
         .join(geo, F.col("customer_id") == F.col("geo_customer_id"), "left")
