@@ -439,6 +439,16 @@ def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def medallion_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the layered load with its audit and return the audit rows: the
+    rows each layer received, counted while it was written."""
+    root = run_path(spark, "medallion_audit", source_key(source_dir))
+    M.run_medallion(
+        spark, read_tables(spark, source_dir), M.LayerPaths.under(root), audit_path=f"{root}/audit"
+    )
+    return M.read_audit(spark, f"{root}/audit")
+
+
 def gold_publish_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the stored gold layer and read the database table back."""
     paths = _layers(spark, source_dir, fresh=False)

@@ -216,6 +216,16 @@ SELECT d.partitionDate AS partition_date,
        (SELECT count(*) FROM removed x WHERE x.partitionDate IS NOT DISTINCT FROM d.partitionDate) AS removed
 FROM days d"""
 
+MEDALLION_RUN_AUDIT_SQL = (
+    _WITH_EXTRACT
+    + f"""SELECT DATE '2005-08-24' AS as_of, CAST(100 AS INTEGER) AS lookback_days, 'bronze' AS layer,
+       count(*) AS rows FROM extract
+UNION ALL
+SELECT DATE '2005-08-24', 100, 'silver', count(*) FROM extract WHERE {_SILVER_KEEP}
+UNION ALL
+SELECT DATE '2005-08-24', 100, 'gold', count(*) FROM extract WHERE {_GOLD_KEEP}"""
+)
+
 GOLD_CITY_CATEGORY_SUMMARY_SQL = (
     _WITH_EXTRACT
     + f""", gold AS (SELECT * FROM extract WHERE {_GOLD_KEEP}),

@@ -21,7 +21,8 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ from lakestrata.functions.columns import (
 )
 from lakestrata.functions.predicates import (
     GOLD_CITIES,
+    as_date,
     differs_from,
     flags_agree,
     in_lookback_window,
@@ -52,7 +54,7 @@ from lakestrata.operators.versions import (
 )
 from lakestrata.schemas import AUDIT_COLUMNS, BRONZE, GOLD, SILVER, WAREHOUSE_NAMES
 from lakestrata.sources.jdbc import write_jdbc
-from lakestrata.sources.lake import read_lake, write_lake
+from lakestrata.sources.lake import append_lake, read_lake, write_lake
 
 DEFAULT_AS_OF = dt.date(2005, 8, 24)
 DEFAULT_LOOKBACK_DAYS = 100
@@ -64,6 +66,16 @@ GOLD_TABLE = "rental_gold"
 MAX_RECORDS_PER_FILE = 1_000_000
 GOLD_WRITE_OPTIONS = {"batchsize": "20000", "numPartitions": "5", "truncate": "true"}
 
+# One audit row per layer and run: the rows the layer received.
+AUDIT = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("lookback_days", T.IntegerType()),
+        T.StructField("layer", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
 
 def default_cutoff_year() -> int:
     """Films released from this year on are treated as not yet released."""
@@ -206,20 +218,27 @@ def gold_frame(silver: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- storage --
 
 
-def write_layer(df: DataFrame, path: str, partition_column: str) -> None:
-    """Replace a layer: gzip Parquet partitioned by day.
+def write_layer(df: DataFrame, path: str, partition_column: str) -> int:
+    """Replace a layer: gzip Parquet partitioned by day.  Returns the rows
+    written, counted by an observation during the write (no second pass).
 
     A rebalance on the day column gives each day a few well-filled files
     while adaptive execution splits an oversized day across tasks.
     """
+    observation = Observation("layer_rows")
     write_lake(
-        df,
+        df.observe(observation, F.count(F.lit(1)).alias("rows")),
         path,
         partition_by=[partition_column],
         mode="overwrite",
         options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)},
         rebalance=True,
     )
+    try:
+        return int(observation.get.get("rows", 0))
+    except Py4JJavaError:
+        # An input without partitions reports no metrics; count the files.
+        return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -233,9 +252,13 @@ def run_bronze(
     paths: LayerPaths,
     as_of: dt.date | str = DEFAULT_AS_OF,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Replace bronze with the run's rows and read it back with its schema."""
-    write_layer(bronze_frame(tables, as_of, lookback_days), paths.bronze, "partition_date")
+    """Replace bronze with the run's rows and read it back with its schema;
+    ``counts`` receives the rows written."""
+    rows = write_layer(bronze_frame(tables, as_of, lookback_days), paths.bronze, "partition_date")
+    if counts is not None:
+        counts["bronze"] = rows
     return read_layer(spark, paths.bronze, BRONZE)
 
 
@@ -244,20 +267,30 @@ def run_silver(
     paths: LayerPaths,
     as_of: dt.date | str = DEFAULT_AS_OF,
     cutoff_year: int | None = None,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Replace silver from the stored bronze and read it back with its schema."""
+    """Replace silver from the stored bronze and read it back with its
+    schema; ``counts`` receives the rows written."""
     bronze = read_layer(spark, paths.bronze, BRONZE)
-    write_layer(silver_frame(bronze, as_of, cutoff_year), paths.silver, "partition_date")
+    rows = write_layer(silver_frame(bronze, as_of, cutoff_year), paths.silver, "partition_date")
+    if counts is not None:
+        counts["silver"] = rows
     return read_layer(spark, paths.silver, SILVER)
 
 
 def run_gold(
-    spark: SparkSession, paths: LayerPaths, database: DatabaseTarget | None = None
+    spark: SparkSession,
+    paths: LayerPaths,
+    database: DatabaseTarget | None = None,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Replace gold from the stored silver, publish it when a database is
-        given, and read it back with its schema."""
+    given, and read it back with its schema; ``counts`` receives the rows
+    written."""
     silver = read_layer(spark, paths.silver, SILVER)
-    write_layer(gold_frame(silver), paths.gold, "partitionDate")
+    rows = write_layer(gold_frame(silver), paths.gold, "partitionDate")
+    if counts is not None:
+        counts["gold"] = rows
     gold = read_layer(spark, paths.gold, GOLD)
     if database is not None:
         publish_gold(gold, database)
@@ -283,11 +316,25 @@ def run_medallion(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     cutoff_year: int | None = None,
     database: DatabaseTarget | None = None,
+    audit_path: str | None = None,
 ) -> DataFrame:
     """Run bronze, silver and gold in order; stop at the first failing stage.
 
-    Returns gold as read back from the lake.
+    With ``audit_path`` the rows each layer received (counted while it was
+    written) are appended there, one row per layer, once all stages have
+    succeeded.  Returns gold as read back from the lake.
     """
-    run_bronze(spark, tables, paths, as_of, lookback_days)
-    run_silver(spark, paths, as_of, cutoff_year)
-    return run_gold(spark, paths, database)
+    counts: dict[str, int] = {}
+    run_bronze(spark, tables, paths, as_of, lookback_days, counts)
+    run_silver(spark, paths, as_of, cutoff_year, counts)
+    gold = run_gold(spark, paths, database, counts)
+    if audit_path is not None:
+        day = as_date(as_of)
+        rows = [(day, lookback_days, layer, counts[layer]) for layer in ("bronze", "silver", "gold")]
+        append_lake(spark.createDataFrame(rows, AUDIT), audit_path)
+    return gold
+
+
+def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """The audit rows: as-of date, lookback, layer and rows written."""
+    return read_lake(spark, audit_path, schema=AUDIT).select([f.name for f in AUDIT.fields])

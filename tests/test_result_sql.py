@@ -17,6 +17,7 @@ CASES = {
     "gold_city_category_summary": S.GOLD_CITY_CATEGORY_SUMMARY_SQL,
     "gold_view": S.GOLD_TRANSACTIONS_SQL,
     "gold_partition_diff": S.GOLD_PARTITION_DIFF_SQL,
+    "medallion_run_audit": S.MEDALLION_RUN_AUDIT_SQL,
     "date_range_profile": S.DATE_RANGE_PROFILE_SQL,
     "row_count": S.ROW_COUNT_SQL,
     "key_skew_profile": S.KEY_SKEW_PROFILE_SQL,
