@@ -100,19 +100,17 @@ def crc_remainder(id_col: str, modulus: int) -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(modulus))
 
 
-def bounded_sample(docs: DataFrame, keep: Column, size: int, columns: list[str], id_col: str = "doc_id") -> list:
-    """At most ``size`` rows of those that ``keep`` selects, drawn by a hash
-    of the id, so that every run draws the same rows.
-
-    Ids are drawn first, so only the drawn texts are moved.
-    """
-    drawn = (
-        docs.where(keep & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("_drawn"))
-        .orderBy(F.xxhash64("_drawn"), "_drawn")
-        .limit(size)
-    )
-    ids = [row[0] for row in drawn.collect()]
-    wanted = docs.sparkSession.createDataFrame([(i,) for i in ids], StructType([StructField("_drawn", docs.schema[id_col].dataType)]))
-    rows = docs.where(keep).join(F.broadcast(wanted), F.col(id_col) == F.col("_drawn"), "left_semi")
-    return sorted(rows.select(id_col, *columns).limit(size).collect(), key=lambda r: (str(r[0]), *map(str, r[1:])))
+def drawn_ids(rows: DataFrame, size: int, id_col: str = "doc_id") -> list:
+    """At most ``size`` distinct ids of ``rows``, drawn by their hash, so that
+    every run draws the same ones."""
+    ids = rows.where(F.col(id_col).isNotNull()).select(id_col).distinct()
+    return [row[0] for row in ids.orderBy(F.xxhash64(id_col), id_col).limit(size).collect()]
+
+
+def rows_with_ids(rows: DataFrame, ids: list, columns: list[str], id_col: str = "doc_id") -> list[tuple]:
+    """The given columns of one row for each of a few ids, in the order of
+    ``ids``."""
+    wanted = rows.sparkSession.createDataFrame([(i,) for i in ids], StructType([StructField("_id", rows.schema[id_col].dataType)]))
+    found = rows.join(F.broadcast(wanted), F.col(id_col) == F.col("_id"), "left_semi").select(id_col, *columns)
+    one = {row[0]: tuple(row[1:]) for row in found.dropDuplicates([id_col]).collect()}
+    return [one[i] for i in ids if i in one]

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm.bpe import encode_and_decode
+from lakestrata.llm.common import crc_remainder
+from lakestrata.llm.contamination import find_contamination
+from lakestrata.llm.language import identify_languages, learn_languages
 from lakestrata.llm.licenses import PHRASES, scan_licenses
 from lakestrata.llm.secrets import scan_secrets
 from lakestrata.llm.simhash import group_near_duplicates
+from lakestrata.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,3 +84,28 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(_documents(spark, sf_dir), shingle_words=3, radius=2).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.coalesce(crc_remainder("doc_id", 4) == 2, F.lit(False))
+    model = learn_languages(docs, ~held_out)
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labels."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.coalesce(crc_remainder("doc_id", 3) == 1, F.lit(False))
+    model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out)
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, unchanged or edited, with the
+    item and how much of it they hold."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return find_contamination(_documents(spark, sf_dir), benchmark)
