@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lakestrata.llm.bpe import encode_and_decode
 from lakestrata.llm.common import crc_remainder
 from lakestrata.llm.contamination import find_contamination
+from lakestrata.llm.credentials import scan_secrets
 from lakestrata.llm.language import identify_languages, learn_languages
 from lakestrata.llm.licenses import PHRASES, scan_licenses
-from lakestrata.llm.secrets import scan_secrets
+from lakestrata.llm.pitman_yor import score_texts
 from lakestrata.llm.simhash import group_near_duplicates
 from lakestrata.llm.toxicity import learn_toxicity, score_toxicity
+from lakestrata.llm.vectors import group_near_vectors
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,3 +111,17 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     item and how much of it they hold."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return find_contamination(_documents(spark, sf_dir), benchmark)
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under a language model of six sevenths of
+    them; 10 ** (-score / n_tokens) is its perplexity."""
+    held_out = F.coalesce(crc_remainder("doc_id", 7) == 2, F.lit(False))
+    return score_texts(_documents(spark, sf_dir), ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of each embedding: cosine 0.9 or more."""
+    return group_near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), least=0.9)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -117,8 +118,9 @@ def train(texts: list[str], labels: list[int], share: float = 0.5, width: int =
     suspicious window of each text: by evidence first, then by its own score.
     """
     toxic = np.array(labels)
-    split = [t.split() for t in texts]
-    forms = [{_plain(w) for w in words} - {""} for words in split]
+    # one object for each distinct word
+    split = [[intern(w) for w in t.split()] for t in texts]
+    forms = [{intern(_plain(w)) for w in words} - {""} for words in split]
     half = np.arange(len(texts)) % 2
     x = np.zeros((0, _INPUTS), np.float32)
     if texts:
@@ -146,7 +148,7 @@ def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learn: Column,
-    sample: int = 2000,
+    sample: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
