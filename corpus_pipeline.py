@@ -1 +1,80 @@
-"""A cleaning pipeline for training text, from raw documents to token ids."""
+"""A cleaning pipeline for training text, from raw documents to token ids.
+
+``run`` applies the stages in order to ``<folder>/documents.parquet``.  Every
+stage but the last takes and returns the columns of that table, and its result
+is stored before the next stage reads it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakestrata.llm.bpe import encode_and_decode
+from lakestrata.llm.common import stored
+from lakestrata.llm.contamination import find_contamination
+from lakestrata.llm.credentials import redact_secrets
+from lakestrata.llm.language import UNDETERMINED, identify_languages, learn_languages
+from lakestrata.llm.queries import tokenizer_path
+from lakestrata.llm.simhash import group_near_duplicates
+
+#: A text whose best language is less probable is none of them.
+LEAST_LANGUAGE_SCORE = 0.35
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with ``_key``, which also tells rows without an id apart."""
+    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")))
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without a letter or in none of the labelled languages."""
+    model = learn_languages(docs, F.lit(True))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return identify_languages(rows, model, id_col="row").where(known).select("row.*")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the near duplicate with the smallest id of each group."""
+    keyed = _keyed(docs)
+    groups = group_near_duplicates(keyed, shingle_words=3, radius=2, id_col="_key")
+    kept = groups.where("_key = component_id").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
+def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item, also an edited one."""
+    keyed = _keyed(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
+    return keyed.join(found.select("_key").distinct(), "_key", "left_anti").drop("_key")
+
+
+def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put a mark in the place of every secret; no document goes."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    cleaned = redact_secrets(rows, id_col="row").select("row.*", F.col("redacted").alias("_text"))
+    columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return cleaned.withColumns(columns).select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of each document, and the text decoded from them."""
+    return encode_and_decode(docs, tokenizer_path())
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark", drop_benchmark_documents),
+    ("secrets", blank_secrets),
+    ("tokens", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of the documents that all stages keep."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir))
+    return docs

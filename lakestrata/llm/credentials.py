@@ -147,3 +147,24 @@ def scan_secrets(
         return rows
 
     return map_texts(docs, start, [StructField("secrets", ArrayType(span))], id_col, text_col)
+
+
+def redact(text: str, secrets: Sequence[tuple[str, int, int]], mark: str) -> str:
+    """The text with ``mark`` in place of each run of overlapping secrets."""
+    parts, end = [], 0
+    for _, start, stop in secrets:
+        if start >= end:
+            parts += [text[end:start], mark]
+        end = max(end, stop)
+    return "".join([*parts, text[end:]])
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id of each row and its text ``redacted``: free of all that
+    ``scan_secrets`` finds with its default settings.  Null becomes ""."""
+
+    def start():
+        allowed = re.compile("|".join(f"(?:{a.removeprefix('(?i)')})" for a in ALLOWED), re.IGNORECASE)
+        return lambda texts: [[redact(t, find_secrets(t, CLASSES, allowed), mark) for t in texts]]
+
+    return map_texts(docs, start, [StructField("redacted", StringType())], id_col, text_col)

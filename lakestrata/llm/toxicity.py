@@ -138,7 +138,8 @@ def train(texts: list[str], labels: list[int], share: float = 0.5, width: int =
         order = np.lexsort((suspicion, owner))
         worst = order[np.flatnonzero(np.diff(owner[order], append=-1))]
         _fit(x[:, worst], present[:, worst], toxic[owner[worst]], p, steps, rng)
-        suspicion = _score(p, x, present)[0]
+        parts = np.array_split(np.arange(len(owner)), len(owner) // 4096 + 1)
+        suspicion = np.concatenate([_score(p, x[:, i], present[:, i])[0] for i in parts])
     odds = lambda ones, zeros: np.log((ones + 1e-6) / (zeros + 1e-6))
     p["bias"] += np.float32(odds(share, 1 - share) - odds((toxic == 1).mean(), (toxic == 0).mean())) if texts else 0
     return ToxicityModel(gather_evidence(forms, toxic), p)
