@@ -53,5 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
         ).first()
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select("b", F.col("b").alias("component")).distinct()
+            return edges.unionByName(roots.toDF("a", "b")).toDF("node", "component")
         before = state

@@ -1,7 +1,7 @@
 """Documents that hold benchmark items, word for word or edited.
 
-Runs of three words from an item, the rarer ones of the corpus, are seeds.
-Wherever a document has a seed, the passage around it is aligned with the item
+Runs of three words from an item are seeds, but for those that are common in
+the corpus.  Wherever a document has a seed, the passage around it is aligned with the item
 (Smith-Waterman over words) and the alignment's score decides.
 """
 
@@ -67,14 +67,14 @@ class Items:
         return np.array([number(w, 0) for w in words_of(text)], np.int64)
 
     def rare(self, documents: np.ndarray) -> np.ndarray:
-        """Which seeds to search: for each item the half that the fewest
-        documents hold, and every seed that only one document holds."""
+        """Which seeds to search: those that aren't far more frequent than the
+        middle one of their item.  At least half of an item's seeds stay, and
+        all of them where copies of the item make them frequent."""
         order = np.lexsort((documents, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.words)))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order)) - first[self.item[order]]
-        size = np.bincount(self.item, minlength=len(self.words))[self.item]
-        return (rank < (size + 1) // 2) | (documents <= 1)
+        size = np.bincount(self.item, minlength=len(self.words))
+        middle = np.cumsum(size) - size + np.maximum(size - 1, 0) // 2
+        typical = documents[order[np.minimum(middle, len(order) - 1)]]
+        return documents <= 4 * typical[self.item] + 8
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
