@@ -14,6 +14,7 @@ from lakestrata.llm.contamination import find_contamination
 from lakestrata.llm.credentials import scan_secrets
 from lakestrata.llm.language import identify_languages, learn_languages
 from lakestrata.llm.licenses import PHRASES, scan_licenses
+from lakestrata.llm.passages import remove_repeated_passages
 from lakestrata.llm.pitman_yor import score_texts
 from lakestrata.llm.simhash import group_near_duplicates
 from lakestrata.llm.toxicity import learn_toxicity, score_toxicity
@@ -125,3 +126,9 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each embedding: cosine 0.9 or more."""
     return group_near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), least=0.9)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 50 bytes or more
+    that an earlier one holds."""
+    return remove_repeated_passages(_documents(spark, sf_dir))
