@@ -26,7 +26,7 @@ GOLD_CITIES = (
 )
 
 # Titles must be 3 to 60 ASCII letters or digits once white space is removed.
-TITLE_PATTERN = "^[a-zA-Z0-9]{3,60}$"
+TITLE_PATTERN = r"^[a-zA-Z0-9]{3,60}\z"
 
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"\s+"
@@ -93,9 +93,18 @@ def title_is_clean(column: str) -> Column:
 
 def numeric_text_above(column: str, threshold: int) -> Column:
     """Text read as a decimal number, truncated toward zero, exceeds
-    ``threshold``; text that is not a number gives NULL, never an error."""
-    value = F.col(column).try_cast("decimal(38,18)").try_cast("bigint")
-    return value > F.lit(threshold)
+    ``threshold`` (0 or more); text that is not a number gives NULL, never an
+    error.  Numbers may have any length: their digits are compared as text."""
+    if threshold < 0:
+        raise ValueError("threshold must not be negative")
+    text = F.regexp_replace(F.col(column), r"^\s+|\s+\z", "")
+    digits = F.regexp_extract(text, r"^\+?0*(\d*)", 1)
+    limit = str(threshold)
+    above = (F.length(digits) > len(limit)) | ((F.length(digits) == len(limit)) & (digits > limit))
+    return (
+        F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), ~text.startswith("-") & above)
+        .when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\z"), text.try_cast("double") >= threshold + 1)
+    )
 
 
 def differs_from(column: str, value: str) -> Column:

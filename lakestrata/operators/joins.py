@@ -12,97 +12,19 @@ themselves first into two dimensions keyed like the fact:
 The fact then meets three relations instead of eight: payments on
 ``rental_id`` (co-partitioned with the de-duplicated rentals, so only the
 payment side shuffles), the geography on ``customer_id`` and the catalog on
-``inventory_id``.  A dimension is broadcast only after a bounded count proves
-it small; beyond the bound the join stays a shuffle join and adaptive
-execution splits hot keys (one account or copy may hold a large share of
-rentals).
+``inventory_id``.  Spark broadcasts a dimension when its statistics or the
+measured size of its shuffle show that it is small; else adaptive execution
+splits hot keys (one account or copy may hold a large share of rentals).
+Building the plan runs no job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakestrata.schemas import EXTRACT
 
-BROADCAST_ROWS_KEY = "lakestrata.broadcast.maxRows"
-BROADCAST_BYTES_KEY = "lakestrata.broadcast.maxBytes"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Bytes counted for a value of a fixed-width type.
-FIXED_WIDTH = 8
-
-
-def row_bytes(df: DataFrame) -> Column:
-    """An estimate of each row's size: the UTF-8 length of text, array and
-    map values (rendered as text) and a fixed width for everything else."""
-    parts = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
-        else:
-            parts.append(F.lit(FIXED_WIDTH))
-    total = F.lit(0).cast("bigint")
-    for part in parts:
-        total = total + part
-    return total
-
-
-def _bounds(df: DataFrame, max_rows: int | None, max_bytes: int | None) -> tuple[int, int]:
-    conf = df.sparkSession.conf
-    if max_rows is None:
-        max_rows = int(conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
-    if max_bytes is None:
-        max_bytes = int(conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
-    return max_rows, max_bytes
-
-
-def broadcast_all_if_bounded(
-    *frames: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> list[DataFrame]:
-    """Each frame marked for broadcast only when it provably holds at most
-    ``max_rows`` rows and ``max_bytes`` bytes.
-
-    One job sizes every frame: each contributes at most ``max_rows + 1``
-    row sizes (a limit stops its scan early), so only one number per row
-    leaves the scanning tasks and the check stays cheap when a frame turns
-    out to be large.  Beyond either bound a frame is left to Spark: a
-    shuffle join, which adaptive execution may still turn into a broadcast
-    once it has measured the shuffled side, and whose hot keys it splits.
-    """
-    if not frames:
-        return []
-    max_rows, max_bytes = _bounds(frames[0], max_rows, max_bytes)
-    sizes = None
-    for i, df in enumerate(frames):
-        part = df.select(F.lit(i).alias("_frame"), row_bytes(df).alias("_bytes")).limit(max_rows + 1)
-        sizes = part if sizes is None else sizes.unionByName(part)
-    measured = {
-        r["_frame"]: (r["rows"], r["bytes"])
-        for r in sizes.groupBy("_frame")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_bytes").alias("bytes"))
-        .collect()
-    }
-    result = []
-    for i, df in enumerate(frames):
-        rows, size = measured.get(i, (0, 0))
-        small = rows <= max_rows and (size or 0) <= max_bytes
-        result.append(F.broadcast(df) if small else df)
-    return result
-
-
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """``df`` marked for broadcast only when it provably holds at most
-    ``max_rows`` rows and ``max_bytes`` bytes (see ``broadcast_all_if_bounded``)."""
-    return broadcast_all_if_bounded(df, max_rows=max_rows, max_bytes=max_bytes)[0]
-
 
 def customer_geography(
     customer_account: DataFrame, address: DataFrame, city: DataFrame
@@ -216,8 +138,7 @@ def denormalize_rentals(
 
     ``rentals`` should already be reduced to current versions and filtered;
     ``payments_by_rental`` comes from ``unique_payments_by_rental``; the
-    catalog from ``copy_catalog``.  Each dimension is broadcast only when
-    proven small in rows and bytes.
+    catalog from ``copy_catalog``.
     """
     fact = rentals.select(
         "rental_id",
@@ -228,16 +149,12 @@ def denormalize_rentals(
         F.col("inventory_id").alias("rented_inventory_id"),
     )
     pay = payments_by_rental.select("rental_id", "payment_id", "amount", "payment_date")
-    geo, cat, films = broadcast_all_if_bounded(
-        geography.withColumnRenamed("customer_id", "geo_customer_id"),
-        catalog,
-        film_details(film),
-    )
+    geo = geography.withColumnRenamed("customer_id", "geo_customer_id")
     joined = (
         fact.join(pay, "rental_id", "left")
         .join(geo, F.col("customer_id") == F.col("geo_customer_id"), "left")
-        .join(cat, F.col("rented_inventory_id") == F.col("copy_inventory_id"), "left")
-        .join(films, F.col("film_id") == F.col("details_film_id"), "left")
+        .join(catalog, F.col("rented_inventory_id") == F.col("copy_inventory_id"), "left")
+        .join(film_details(film), F.col("film_id") == F.col("details_film_id"), "left")
         .withColumnRenamed("copy_inventory_id", "inventory_id")
     )
     return joined.select([f.name for f in EXTRACT.fields])

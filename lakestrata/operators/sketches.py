@@ -7,14 +7,8 @@ account costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lakestrata.session import ensure_checkpoint_dir
 
 # HyperLogLog sketch size (log2 of its buckets): about 0.8% relative standard
 # error, and exact coupon counting while a day has few distinct accounts.
@@ -63,64 +57,22 @@ def approx_duration_quantiles(
     )
 
 
-HEAVY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("task_rows", T.LongType()),
-    ]
-)
-
-
-def _task_heavy_hitters(counters: int):
-    """Per task: exact counts of keys holding more than ``1/(counters+1)`` of
-    the task's rows, plus the task's row count (key NULL)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            keys = batch["customer_id"].dropna().astype("int64")
-            total += len(batch)
-            part = keys.value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        kept = counts[counts > total / (counters + 1)]
-        yield pd.DataFrame(
-            {
-                "customer_id": pd.array(list(kept.index) + [None], dtype="Int64"),
-                "rows": pd.array(list(kept.astype("int64").values) + [total], dtype="Int64"),
-                "task_rows": pd.array([total] * (len(kept) + 1), dtype="Int64"),
-            }
-        )
-
-    return run
-
-
-def approx_heavy_hitters(
-    rentals: DataFrame, report_share: float = 0.0075, counters: int = 2000
-) -> DataFrame:
+#: Accounts that the heavy-hitter sketch reports and counts at a time.
+TOP_ACCOUNTS, COUNTED_ACCOUNTS = 200, 50_000
+
+
+def approx_heavy_hitters(rentals: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """Accounts holding a large share of ``rentals`` with estimated counts.
 
-    Each task keeps only keys above ``1/(counters+1)`` of its own rows, so
-    a key loses at most ``n/(counters+1)`` rows in total and no key is ever
-    overestimated.  With the defaults every account holding at least 1% of
-    the rows is reported, none under 0.5%, and each estimate is within 0.05%
-    of the row count.  Only the per-task survivors are shuffled.
+    One frequent-items sketch per task, merged: exact up to tens of thousands
+    of accounts, beyond that within a small fraction of a percent of the rows.
+    With the defaults every account holding at least 1% of the rows is
+    reported and none under 0.5%.
     """
-    ensure_checkpoint_dir(rentals.sparkSession)
-    per_task = rentals.select("customer_id").mapInPandas(
-        _task_heavy_hitters(counters), HEAVY_SCHEMA
-    )
-    # Survivors are few (at most ``counters`` per task); storing them once
-    # lets the total and the report share one pass over the rentals.
-    per_key = (
-        per_task.groupBy("customer_id")
-        .agg(F.sum("rows").alias("est_rentals"))
-        .checkpoint(eager=True)
+    top = F.expr(f"approx_top_k(customer_id, {TOP_ACCOUNTS}, {COUNTED_ACCOUNTS})")
+    found = rentals.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        found.select("total", F.explode("top").alias("account"))
+        .where((F.col("account.count") >= F.lit(report_share) * F.col("total")) & F.col("account.item").isNotNull())
+        .select(F.col("account.item").alias("customer_id"), F.col("account.count").cast("bigint").alias("est_rentals"))
     )
-    total = per_key.where(F.col("customer_id").isNull()).select(F.sum("est_rentals")).scalar()
-    return per_key.where(
-        F.col("customer_id").isNotNull() & (F.col("est_rentals") >= F.lit(report_share) * total)
-    ).select("customer_id", F.col("est_rentals").cast("bigint").alias("est_rentals"))

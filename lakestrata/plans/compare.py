@@ -22,29 +22,18 @@ def partition_diff(
     """Per value of ``partition``: rows before and after, rows added (in
     ``after`` but not ``before``, repeats counted) and rows removed.
 
-    ``exceptAll`` compares whole rows with NULLs equal; both sides and both
-    differences are counted per partition with partial aggregation, and the
-    four small counts meet in one full outer join.
+    Both sides are read once: equal rows meet in one group, NULLs included,
+    and the groups are summed per partition.
     """
     columns = [c for c in after.columns if c not in ignore]
-    old, new = before.select(*columns), after.select(*columns)
-
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(partition).agg(F.count(F.lit(1)).alias(name))
-
-    parts = [
-        count(old, "rows_before"),
-        count(new, "rows_after"),
-        count(new.exceptAll(old), "added"),
-        count(old.exceptAll(new), "removed"),
-    ]
-    joined = parts[0]
-    for part in parts[1:]:
-        joined = joined.join(part, partition, "full_outer")
-    return joined.select(
-        F.col(partition).alias("partition_date"),
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ("rows_before", "rows_after", "added", "removed")
-        ],
+    sides = before.select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        after.select(*columns, F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    more = F.col("_after") - F.col("_before")
+    return rows.groupBy(F.col(partition).alias("partition_date")).agg(
+        F.sum("_before").alias("rows_before"),
+        F.sum("_after").alias("rows_after"),
+        F.sum(F.greatest(more, F.lit(0))).alias("added"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("removed"),
     )

@@ -8,6 +8,7 @@ to the production run: as-of date 2005-08-24 with a 100-day lookback.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,12 +389,9 @@ def gold_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.gold_frame(M.silver_frame(M.bronze_frame(tables)))
 
 
-def _layers(spark: SparkSession, source_dir: str, fresh: bool) -> M.LayerPaths:
-    """Layer folders for a source folder: fresh per call, or stable so reruns
-    replace them."""
-    key = source_key(source_dir)
-    root = run_path(spark, "medallion", key) if fresh else job_path(spark, "medallion", key)
-    return M.LayerPaths.under(root)
+def _layers(spark: SparkSession, source_dir: str) -> M.LayerPaths:
+    """The layer folders of a source folder; each run replaces its layers."""
+    return M.LayerPaths.under(job_path(spark, "medallion", source_key(source_dir)))
 
 
 def default_database(spark: SparkSession, source_dir: str, table: str = M.GOLD_TABLE) -> M.DatabaseTarget:
@@ -412,20 +410,20 @@ def default_database(spark: SparkSession, source_dir: str, table: str = M.GOLD_T
 
 def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store bronze for the default run and read it back."""
-    paths = _layers(spark, source_dir, fresh=True)
+    paths = _layers(spark, source_dir)
     return M.run_bronze(spark, read_tables(spark, source_dir), paths)
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store bronze and silver for the default run and read silver back."""
-    paths = _layers(spark, source_dir, fresh=True)
+    paths = _layers(spark, source_dir)
     M.run_bronze(spark, read_tables(spark, source_dir), paths)
     return M.run_silver(spark, paths)
 
 
 def gold_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store all three layers, publish gold to the database and read gold back."""
-    paths = _layers(spark, source_dir, fresh=True)
+    paths = _layers(spark, source_dir)
     return M.run_medallion(
         spark, read_tables(spark, source_dir), paths, database=default_database(spark, source_dir)
     )
@@ -433,7 +431,7 @@ def gold_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """The layered load into stable folders, so a rerun replaces each layer."""
-    paths = _layers(spark, source_dir, fresh=False)
+    paths = _layers(spark, source_dir)
     return M.run_medallion(
         spark, read_tables(spark, source_dir), paths, database=default_database(spark, source_dir)
     )
@@ -450,17 +448,23 @@ def medallion_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_publish_database(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the stored gold layer and read the database table back."""
-    paths = _layers(spark, source_dir, fresh=False)
+    """Publish the stored gold layer and read the database table back; without
+    one, the layers are stored first."""
+    paths = _layers(spark, source_dir)
     database = default_database(spark, source_dir)
-    M.run_medallion(spark, read_tables(spark, source_dir), paths)
-    M.publish_gold(M.read_layer(spark, paths.gold, M.GOLD), database)
+    try:
+        gold = M.read_layer(spark, paths.gold, M.GOLD)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        gold = M.run_medallion(spark, read_tables(spark, source_dir), paths)
+    M.publish_gold(gold, database)
     return read_jdbc(spark, database.url, database.table)
 
 
 def silver_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the bronze rows silver rejects, with their first failing check."""
-    paths = _layers(spark, source_dir, fresh=True)
+    paths = _layers(spark, source_dir)
     bronze = M.run_bronze(spark, read_tables(spark, source_dir), paths)
     return run_quarantine(spark, bronze, f"{paths.bronze.rsplit('/', 1)[0]}/quarantine")
 
@@ -560,14 +564,14 @@ def _stream_source(source_dir: str, name: str) -> str:
 
 def rental_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the rental feed as a stream into day-partitioned bronze files."""
-    root = run_path(spark, "streams", "rental_bronze")
+    root = job_path(spark, "streams", "rental_bronze", source_key(source_dir))
     land_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/data", f"{root}/checkpoint")
     return read_landed(spark, f"{root}/data")
 
 
 def payment_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue maintained from the payment feed read as a stream."""
-    root = run_path(spark, "streams", "daily_revenue")
+    root = job_path(spark, "streams", "daily_revenue", source_key(source_dir))
     maintain_daily_revenue(
         spark,
         _stream_source(source_dir, "payment"),
@@ -580,6 +584,6 @@ def payment_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFr
 
 def rental_stream_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rental state maintained from the rental feed read as a stream."""
-    root = run_path(spark, "streams", "rental_state")
+    root = job_path(spark, "streams", "rental_state", source_key(source_dir))
     upsert_rental_stream(spark, _stream_source(source_dir, "rental"), f"{root}/table", f"{root}/checkpoint")
     return rental_state_table(spark, f"{root}/table").read()

@@ -218,12 +218,13 @@ def gold_frame(silver: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- storage --
 
 
-def write_layer(df: DataFrame, path: str, partition_column: str) -> int:
+def write_layer(df: DataFrame, path: str, partition_column: str, rebalance: bool = False) -> int:
     """Replace a layer: gzip Parquet partitioned by day.  Returns the rows
     written, counted by an observation during the write (no second pass).
 
-    A rebalance on the day column gives each day a few well-filled files
-    while adaptive execution splits an oversized day across tasks.
+    ``rebalance`` on the day column gives each day a few well-filled files
+    while adaptive execution splits an oversized day across tasks; rows read
+    from a layer that is laid out by day need no such shuffle.
     """
     observation = Observation("layer_rows")
     write_lake(
@@ -232,7 +233,7 @@ def write_layer(df: DataFrame, path: str, partition_column: str) -> int:
         partition_by=[partition_column],
         mode="overwrite",
         options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)},
-        rebalance=True,
+        rebalance=rebalance,
     )
     try:
         return int(observation.get.get("rows", 0))
@@ -256,7 +257,7 @@ def run_bronze(
 ) -> DataFrame:
     """Replace bronze with the run's rows and read it back with its schema;
     ``counts`` receives the rows written."""
-    rows = write_layer(bronze_frame(tables, as_of, lookback_days), paths.bronze, "partition_date")
+    rows = write_layer(bronze_frame(tables, as_of, lookback_days), paths.bronze, "partition_date", rebalance=True)
     if counts is not None:
         counts["bronze"] = rows
     return read_layer(spark, paths.bronze, BRONZE)

@@ -2,8 +2,8 @@
 
 Jobs never invent machine-local folders on a cluster.  Everything they store
 lives under the shared folder the cluster names in ``spark.checkpoint.dir``;
-only a local-mode session without that setting gets a private temporary
-folder, which is what tests and laptops use.
+``build_session`` gives a local session without that setting a private
+temporary folder.
 """
 
 from __future__ import annotations
@@ -38,7 +38,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    for key, value in (extra or {}).items():
+    settings = dict(extra or {})
+    if master.startswith("local"):
+        settings.setdefault(_ROOT_KEY, tempfile.mkdtemp(prefix="lakestrata-"))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -46,22 +49,12 @@ def build_session(
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a private
-    temporary folder is created and registered as the checkpoint directory.
-    On a cluster the setting is required.
+    It must be set when the session is built.
     """
-    root = spark.conf.get(_ROOT_KEY, None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{_ROOT_KEY} must name a shared folder when running on a cluster"
-        )
-    root = tempfile.mkdtemp(prefix="lakestrata-")
-    spark.conf.set(_ROOT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get(_ROOT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(f"{_ROOT_KEY} must name a folder that all executors share")
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

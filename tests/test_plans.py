@@ -66,7 +66,6 @@ def test_hot_account_is_split_without_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.shuffle.partitions": "32",
-        "lakestrata.broadcast.maxRows": "0",
     }
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:

@@ -160,3 +160,25 @@ def test_payments_multiply_rentals(spark):
     )
     got = sorted((r.rental_id, r.payment_id) for r in join_payments(rentals, payments).collect())
     assert got == [(1, 10), (1, 11), (2, None)]
+
+
+def test_long_numbers_are_compared_exactly(spark):
+    rows = {
+        "10000000000000000000": True,
+        "100000000000000000000": True,
+        "1e25": True,
+        "90.9999999999999999999": False,
+        " 0091.5 ": True,
+        "-91": False,
+        "9": False,
+        ".5": False,
+        "": None,
+        "12a": None,
+    }
+    df = spark.createDataFrame([(k,) for k in rows], "n string")
+    assert {r.n: r.above for r in df.select("n", P.numeric_text_above("n", 90).alias("above")).collect()} == rows
+
+
+def test_line_separators_make_a_title_unclean(spark):
+    df = spark.createDataFrame([("A B\nC\n",), ("ABC ",), ("ABC\u0085",)], "title string")
+    assert [r[0] for r in df.select(P.title_is_clean("title")).collect()] == [True, False, False]
