@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, word for word or edited.
 
 Runs of three words from an item are seeds, but for those that are common in
-the corpus.  Wherever a document has a seed, the passage around it is aligned with the item
-(Smith-Waterman over words) and the alignment's score decides.
+the corpus.  Wherever a document has a seed, the passage around it is aligned
+with the item (Smith-Waterman over words) and the alignment's score decides.
 """
 
 from __future__ import annotations

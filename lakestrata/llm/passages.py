@@ -11,6 +11,7 @@ and tells each piece which of its strings an earlier document has.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ LENGTH, ANCHOR = 50, 16
 AROUND = LENGTH - ANCHOR + 1
 PIECE = 2 * LENGTH - ANCHOR
 #: Bytes of text in a block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
+#: Marks all strings of a piece.
+_ALL = (1 << AROUND) - 1
+#: Stands for the id of rows without one.
+_AFTER_ALL = (1 << 63) - 1
 #: Fills the surroundings of an anchor beyond the text; no UTF-8 text holds it.
 _OUTSIDE = b"\xff"
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -90,15 +95,21 @@ def _induce(s: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     seeds = seeds[order]
     ends = np.searchsorted(s[seeds], np.arange(size + 1))
     put(np.array([len(s)]), False, larger)
+
+    def fill(bucket: list[np.ndarray], kind: bool, buckets: list[list[np.ndarray]]) -> None:
+        done = 0
+        while done < len(bucket):  # it grows meanwhile
+            chunk = np.concatenate(bucket[done:])
+            done = len(bucket)
+            put(chunk, kind, buckets)
+
     for c in range(size):
-        for chunk in larger[c]:  # grows meanwhile
-            put(chunk, False, larger)
+        fill(larger[c], False, larger)
         put(seeds[ends[c] : ends[c + 1]], False, larger)
     for c in reversed(range(size)):
-        for chunk in smaller[c]:
-            put(chunk, True, smaller)
-        for chunk in reversed(larger[c]):
-            put(chunk[::-1], True, smaller)
+        fill(smaller[c], True, smaller)
+        if larger[c]:
+            put(np.concatenate(larger[c])[::-1], True, smaller)
     parts = [p for c in range(size) for p in (*larger[c], *(x[::-1] for x in reversed(smaller[c])))]
     return np.concatenate(parts)
 
@@ -224,9 +235,22 @@ def _send(block: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _sort(sent: pa.Table) -> pa.Table:
-    """Which strings of each piece an earlier document has."""
-    pieces, docs = sent.column("piece").to_pylist(), sent.column("rank").to_numpy()
-    found = earlier_strings(pieces, docs)
+    """Which strings of each piece an earlier document has.
+
+    Equal pieces are sorted once, and only where their anchor also has other
+    surroundings.
+    """
+    pieces, docs = sent.column("piece").to_pylist(), sent.column("rank").to_pylist()
+    first: dict[bytes, int] = {}
+    for piece, doc in zip(pieces, docs):
+        if doc < first.get(piece, _AFTER_ALL + 1):
+            first[piece] = doc
+    centre = slice(AROUND - 1, LENGTH)
+    varied = Counter([p[centre] for p in first])
+    compared = [p for p in first if varied[p[centre]] > 1]
+    strings = earlier_strings(compared, np.array([first[p] for p in compared])).tolist() if compared else []
+    marks = dict(zip(compared, strings))
+    found = np.array([marks.get(p, 0) if d == first[p] else _ALL for p, d in zip(pieces, docs)], np.int64)
     some = pa.array(np.flatnonzero(found))
     told = [sent.column(c).take(some) for c in ("shard", "block", "rank", "piece")]
     return pa.table([*told, pa.array(found[found > 0])], schema=_SORTED)
@@ -255,7 +279,7 @@ def _finish(out: pa.Schema):
         results: list[tuple] = [()] * block.num_rows
         for row, number, text, at, _, pieces in _repeated(block, answers.filter(answers.column("anchors").is_valid())):
             found = [
-                marks.get((number, p), 0) if first.setdefault(p, number) == number else (1 << AROUND) - 1 for p in pieces
+                marks.get((number, p), 0) if first.setdefault(p, number) == number else _ALL for p in pieces
             ]
             bits = np.array(found, np.int64)[:, None] >> np.arange(AROUND) & 1
             starts = np.unique((at[:, None] - (AROUND - 1) + np.arange(AROUND))[bits > 0])
@@ -286,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES + 1)
-    last = F.lit((1 << 63) - 1)
+    last = F.lit(_AFTER_ALL)
     dealt = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(id_col).cast("long"), last).alias("rank")
     )
