@@ -26,6 +26,8 @@ AROUND = LENGTH - ANCHOR + 1
 PIECE = 2 * LENGTH - ANCHOR
 #: Bytes of text in a block.
 BLOCK_BYTES = 12 << 20
+#: Shards that sort pieces, for each block.
+SHARDS_OF_BLOCK = 16
 #: Marks all strings of a piece.
 _ALL = (1 << AROUND) - 1
 #: Stands for the id of rows without one.
@@ -219,19 +221,19 @@ def _repeated(block: pa.Table, answers: pa.Table):
         yield row, number, text, at, hashes[keep], [data[i : i + PIECE] for i in at.tolist()]
 
 
-def _send(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """The distinct pieces around repeated anchors, each with the first
-    document of the block that has it."""
-    seen: set[bytes] = set()
-    rows: list[tuple] = []
-    for _, number, _, _, hashes, pieces in _repeated(block, answers) if answers.num_rows else ():
-        for h, piece in zip(hashes.tolist(), pieces):
-            if piece not in seen:
-                seen.add(piece)
-                rows.append((h >> 32, number, piece))
-    shard, number, piece = zip(*rows) if rows else ((), (), ())
-    where = [block.column("block")[0].as_py()] * len(rows) if rows else []
-    return pa.table([pa.array(c, f.type) for c, f in zip((shard, where, number, piece), _SENT)], schema=_SENT)
+def _send(shards: int):
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        """The distinct pieces around repeated anchors, each with the first
+        document of the block that has it."""
+        first: dict[bytes, tuple[int, int]] = {}
+        for _, number, _, _, hashes, pieces in _repeated(block, answers) if answers.num_rows else ():
+            for h, piece in zip(hashes.tolist(), pieces):
+                first.setdefault(piece, (h % shards, number))
+        where = [block.column("block")[0].as_py()] * len(first) if first else []
+        columns = [s for s, _ in first.values()], where, [n for _, n in first.values()], list(first)
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SENT)], schema=_SENT)
+
+    return run
 
 
 def _sort(sent: pa.Table) -> pa.Table:
@@ -320,7 +322,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sent = (
         dealt.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_send, "shard long, block long, rank long, piece binary")
+        .applyInArrow(_send(SHARDS_OF_BLOCK * blocks), "shard long, block long, rank long, piece binary")
     )
     found = sent.groupBy("shard").applyInArrow(_sort, "shard long, block long, rank long, piece binary, found long")
     told = found.withColumn("anchors", F.lit(None).cast("binary")).unionByName(
