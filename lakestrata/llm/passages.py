@@ -3,7 +3,7 @@
 A string of 50 bytes can only repeat where its anchors do: the places whose 16
 bytes have the least hash among the 35 in the string.  Documents are dealt
 into blocks; a block asks which of its anchors occur elsewhere, and sends the
-surroundings of those to shards.  A shard sorts all suffixes of its pieces by
+surroundings of those to as many shards, packed together.  A shard sorts all suffixes of its pieces by
 induction, reads equal 50-byte strings off the common prefixes of neighbours,
 and tells each piece which of its strings an earlier document has.
 """
@@ -15,6 +15,8 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,8 +28,8 @@ AROUND = LENGTH - ANCHOR + 1
 PIECE = 2 * LENGTH - ANCHOR
 #: Bytes of text in a block.
 BLOCK_BYTES = 12 << 20
-#: Shards that sort pieces, for each block.
-SHARDS_OF_BLOCK = 16
+#: Pieces whose suffixes are sorted together; more only around one anchor.
+SORTED_PIECES = 1 << 13
 #: Marks all strings of a piece.
 _ALL = (1 << AROUND) - 1
 #: Stands for the id of rows without one.
@@ -176,10 +178,11 @@ def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> np.ndarray:
 
 
 def _texts(block: pa.Table):
-    """Number and text of each document of a block, by number."""
-    number = block.column("rank").to_numpy()
-    for row in np.argsort(number, kind="stable").tolist():
-        yield row, int(number[row]), (block.column("text")[row].as_py() or "").encode()
+    """Row, number and text of each document of a block, always in the same
+    order but for equal ones."""
+    numbers, texts = block.column("rank").to_numpy(), block.column("text")
+    for row in pc.sort_indices(block, sort_keys=[("rank", "ascending"), ("text", "ascending")]).to_pylist():
+        yield row, int(numbers[row]), (texts[row].as_py() or "").encode()
 
 
 def _ask(block: pa.Table) -> pa.Table:
@@ -224,38 +227,56 @@ def _repeated(block: pa.Table, answers: pa.Table):
 def _send(shards: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         """The distinct pieces around repeated anchors, each with the first
-        document of the block that has it."""
-        first: dict[bytes, tuple[int, int]] = {}
+        document of the block that has it, packed by shard."""
+        seen: set[bytes] = set()
+        packed: dict[int, tuple[list[int], list[bytes]]] = {}
         for _, number, _, _, hashes, pieces in _repeated(block, answers) if answers.num_rows else ():
-            for h, piece in zip(hashes.tolist(), pieces):
-                first.setdefault(piece, (h % shards, number))
-        where = [block.column("block")[0].as_py()] * len(first) if first else []
-        columns = [s for s, _ in first.values()], where, [n for _, n in first.values()], list(first)
-        return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SENT)], schema=_SENT)
+            for shard, piece in zip((hashes % shards).tolist(), pieces):
+                if piece not in seen:
+                    seen.add(piece)
+                    numbers, sent = packed.setdefault(shard, ([], []))
+                    numbers.append(number)
+                    sent.append(piece)
+        where = block.column("block")[0].as_py() if packed else None
+        pieces = [zstandard.compress(np.array(n, np.int64).tobytes() + b"".join(p)) for n, p in packed.values()]
+        return pa.table([pa.array(packed, pa.int64()), pa.array([where] * len(packed), pa.int64()), pieces], schema=_SENT)
 
     return run
 
 
 def _sort(sent: pa.Table) -> pa.Table:
-    """Which strings of each piece an earlier document has.
+    """Which strings of each piece an earlier document has, in the order in
+    which each block sent its pieces.
 
     Equal pieces are sorted once, and only where their anchor also has other
     surroundings.
     """
-    pieces, docs = sent.column("piece").to_pylist(), sent.column("rank").to_pylist()
+    pieces, docs = [], []
+    for packed in sent.column("pieces"):
+        data = zstandard.decompress(packed.as_py())
+        start = len(data) // (PIECE + 8) * 8
+        docs.append(np.frombuffer(data[:start], np.int64))
+        pieces += [data[i : i + PIECE] for i in range(start, len(data), PIECE)]
+    numbers = np.concatenate(docs).tolist()
     first: dict[bytes, int] = {}
-    for piece, doc in zip(pieces, docs):
+    for piece, doc in zip(pieces, numbers):
         if doc < first.get(piece, _AFTER_ALL + 1):
             first[piece] = doc
-    centre = slice(AROUND - 1, LENGTH)
-    varied = Counter([p[centre] for p in first])
-    compared = [p for p in first if varied[p[centre]] > 1]
-    strings = earlier_strings(compared, np.array([first[p] for p in compared])).tolist() if compared else []
-    marks = dict(zip(compared, strings))
-    found = np.array([marks.get(p, 0) if d == first[p] else _ALL for p, d in zip(pieces, docs)], np.int64)
-    some = pa.array(np.flatnonzero(found))
-    told = [sent.column(c).take(some) for c in ("shard", "block", "rank", "piece")]
-    return pa.table([*told, pa.array(found[found > 0])], schema=_SORTED)
+    anchor = lambda piece: piece[AROUND - 1 : LENGTH]
+    varied = Counter(map(anchor, first))
+    compared = sorted((p for p in first if varied[anchor(p)] > 1), key=anchor)
+    marks: dict[bytes, int] = {}
+    start = 0
+    while start < len(compared):
+        stop = min(start + SORTED_PIECES, len(compared))
+        while stop < len(compared) and anchor(compared[stop]) == anchor(compared[stop - 1]):
+            stop += 1
+        part = compared[start:stop]
+        marks.update(zip(part, earlier_strings(part, np.array([first[p] for p in part])).tolist()))
+        start = stop
+    found = np.array([marks.get(p, 0) if d == first[p] else _ALL for p, d in zip(pieces, numbers)], np.int64)
+    told = [zstandard.compress(f.tobytes()) for f in np.split(found, np.cumsum([len(d) for d in docs])[:-1])]
+    return pa.table([sent.column("shard"), sent.column("block"), told], schema=_SORTED)
 
 
 def _remove(text: bytes, starts: np.ndarray) -> tuple[int, int, str]:
@@ -270,23 +291,31 @@ def _remove(text: bytes, starts: np.ndarray) -> tuple[int, int, str]:
     return int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()
 
 
-def _finish(out: pa.Schema):
+def _finish(shards: int, out: pa.Schema):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         """Remove what the shards found in the block's first document with a
         piece, and all strings of the piece in its later ones."""
-        sorted_ = answers.filter(answers.column("piece").is_valid())
-        columns = [sorted_.column(c).to_pylist() for c in ("rank", "piece", "found")]
-        marks = {(r, p): f for r, p, f in zip(*columns)}
-        first: dict[bytes, int] = {}
+        told = answers.filter(answers.column("found").is_valid())
+        marks = {
+            shard: iter(np.frombuffer(zstandard.decompress(found), np.int64).tolist())
+            for shard, found in zip(told.column("shard").to_pylist(), told.column("found").to_pylist())
+        }
+        first: dict[bytes, tuple[int, int]] = {}
         results: list[tuple] = [()] * block.num_rows
-        for row, number, text, at, _, pieces in _repeated(block, answers.filter(answers.column("anchors").is_valid())):
-            found = [
-                marks.get((number, p), 0) if first.setdefault(p, number) == number else _ALL for p in pieces
-            ]
-            bits = np.array(found, np.int64)[:, None] >> np.arange(AROUND) & 1
-            starts = np.unique((at[:, None] - (AROUND - 1) + np.arange(AROUND))[bits > 0])
-            starts = starts[(starts >= 0) & (starts <= len(text) - LENGTH)]
-            results[row] = (len(text), *_remove(text, starts))
+        for row, number, text, at, hashes, pieces in _repeated(block, answers.filter(answers.column("anchors").is_valid())):
+            found = []
+            for shard, piece in zip((hashes % shards).tolist(), pieces):
+                if piece not in first:
+                    first[piece] = number, next(marks[shard])
+                owner, mark = first[piece]
+                found.append(mark if owner == number else _ALL)
+            if any(found):
+                bits = np.array(found, np.int64)[:, None] >> np.arange(AROUND) & 1
+                starts = np.unique((at[:, None] - (AROUND - 1) + np.arange(AROUND))[bits > 0])
+                starts = starts[(starts >= 0) & (starts <= len(text) - LENGTH)]
+                results[row] = (len(text), *_remove(text, starts))
+            else:
+                results[row] = len(text), 0, 0, hashlib.sha256(text).hexdigest()
         columns = [block.column("id"), *([pa.array(c, f.type) for c, f in zip(zip(*results), list(out)[1:])])]
         return pa.table(columns, schema=out)
 
@@ -295,8 +324,8 @@ def _finish(out: pa.Schema):
 
 _ASKED = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary()), ("twice", pa.binary())])
 _ANSWERED = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary())])
-_SENT = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("rank", pa.int64()), ("piece", pa.binary())])
-_SORTED = pa.schema([*_SENT, ("found", pa.int64())])
+_SENT = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("pieces", pa.binary())])
+_SORTED = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("found", pa.binary())])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -322,9 +351,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sent = (
         dealt.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_send(SHARDS_OF_BLOCK * blocks), "shard long, block long, rank long, piece binary")
+        .applyInArrow(_send(blocks), "shard long, block long, pieces binary")
     )
-    found = sent.groupBy("shard").applyInArrow(_sort, "shard long, block long, rank long, piece binary, found long")
+    found = sent.groupBy("shard").applyInArrow(_sort, "shard long, block long, found binary")
     told = found.withColumn("anchors", F.lit(None).cast("binary")).unionByName(
         answers.toDF("shard", "block", "anchors"), allowMissingColumns=True
     )
@@ -333,4 +362,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         + [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
         + [StructField("kept_sha256", StringType())]
     )
-    return dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_finish(to_arrow_schema(schema)), schema)
+    return dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_finish(blocks, to_arrow_schema(schema)), schema)
