@@ -103,6 +103,27 @@ def test_incremental_merge_converges(spark, tables):
     same(job.read(), M.bronze_frame(tables, lookback_days=None))
 
 
+def test_incremental_merge_follows_moved_rentals_and_late_payments(spark, tables):
+    job = IncrementalBronze(spark, scratch())
+    payment = tables["payment"]
+    early_payments = payment.where("payment_id % 2 = 0")
+    moved = M.bronze_frame({**tables, "payment": early_payments}, lookback_days=None).where("payment_id IS NOT NULL").first()
+    long_ago = F.lit("2001-01-01 10:00:00").cast("timestamp_ntz")
+    first = (
+        tables["rental"]
+        .where(F.col("rental_id") == moved["rental_id"])
+        .withColumns({"rental_date": long_ago, "last_update": long_ago})
+        .limit(1)
+    )
+    rental = tables["rental"].unionByName(first)
+    job.run({**tables, "rental": first, "payment": early_payments})
+    assert {str(r.partition_date) for r in job.read().collect()} == {"2001-01-01"}
+    job.run({**tables, "rental": rental, "payment": early_payments})
+    same(job.read(), M.bronze_frame({**tables, "rental": rental, "payment": early_payments}, lookback_days=None))
+    job.run({**tables, "rental": rental})
+    same(job.read(), M.bronze_frame({**tables, "rental": rental}, lookback_days=None))
+
+
 def test_rerun_after_stop_discards_partial_output(spark, tables):
     import uuid
 
