@@ -63,6 +63,21 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _staged(df: DataFrame, table: str, partition_by: Sequence[str] | None, location: str | None) -> str:
+    """Write ``df`` as a table beside ``table``, which stays as it is, and
+    return its name."""
+    spark = df.sparkSession
+    staging = f"{table}__staging"
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+    writer = df.write.mode("overwrite").format("parquet").option(
+        "path", location or table_location(spark, table)
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(staging)
+    return staging
+
+
 def create_or_replace_table(
     df: DataFrame,
     table: str,
@@ -70,18 +85,15 @@ def create_or_replace_table(
     location: str | None = None,
 ) -> DataFrame:
     """Create the namespace if absent and publish ``df`` as ``table``,
-    replacing any earlier data and schema.  Returns the table read back."""
+    replacing any earlier data and schema once all rows are written.  Returns
+    the table read back."""
     spark = df.sparkSession
     namespace = _namespace_of(table)
     if namespace:
         create_namespace(spark, namespace)
+    staging = _staged(df, table, partition_by, location)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", location or table_location(spark, table)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    rename_table(spark, staging, table)
     return read_catalog_table(spark, table, df.columns)
 
 
@@ -153,7 +165,7 @@ def table_properties(spark: SparkSession, table: str) -> DataFrame:
     stored = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}")
     key = F.col("key")
     props = stored.select(
-        F.when(key.startswith(RESERVED_PREFIX), F.substring(key, len(RESERVED_PREFIX) + 1, 1 << 16))
+        F.when(key.startswith(RESERVED_PREFIX), F.substr(key, F.lit(len(RESERVED_PREFIX) + 1)))
         .otherwise(key)
         .alias("property_key"),
         F.col("value").alias("property_value"),
@@ -176,28 +188,21 @@ def rename_table_columns(
     The session catalog cannot rename columns of file tables in place, so
     the rows are rewritten under the new names to a staging table at a new
     location, the staging table is checked to hold every row, and only then
-    the names are swapped.  The old table's files are left where they were.
+    the names are swapped.  The table keeps its properties.  The old table's files are left where they were.
     """
     parts = partition_columns(spark, table)
     source = spark.table(table)
     renamed = rename_by_dictionary(source, mapping)
     new_parts = [mapping.get(p, p) for p in parts]
-    staging = f"{table}__renaming"
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
-    writer = renamed.write.mode("overwrite").format("parquet").option(
-        "path", location or table_location(spark, table)
-    )
-    if new_parts:
-        writer = writer.partitionBy(*new_parts)
-    writer.saveAsTable(staging)
+    staging = _staged(renamed, table, new_parts, location)
     before, after = source.count(), spark.table(staging).count()
     if before != after:
         raise RuntimeError(f"column rename of {table} lost rows: {before} -> {after}")
-    description = spark.catalog.getTable(table).description
+    properties = {p.property_key: p.property_value for p in table_properties(spark, table).collect()}
     spark.sql(f"DROP TABLE {_quote(table)}")
     rename_table(spark, staging, table)
-    if description is not None:
-        set_table_properties(spark, table, {"comment": description})
+    if properties:
+        set_table_properties(spark, table, properties)
 
 
 def catalog_inventory(

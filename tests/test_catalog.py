@@ -57,6 +57,22 @@ def test_properties(spark, accounts):
     assert spark.catalog.getTable("cat_t.props").description == "rental accounts"
 
 
+def test_column_rename_keeps_properties(spark, accounts):
+    CT.create_or_replace_table(accounts, "cat_t.kept")
+    CT.set_table_properties(spark, "cat_t.kept", {"comment": "accounts", "owner": "etl", "source": "rentals"})
+    before = spark_rows(CT.table_properties(spark, "cat_t.kept"))
+    CT.rename_table_columns(spark, "cat_t.kept", NEW)
+    assert sorted(spark_rows(CT.table_properties(spark, "cat_t.kept"))) == sorted(before)
+
+
+def test_failed_write_keeps_the_table(spark, accounts):
+    CT.create_or_replace_table(accounts, "cat_t.safe")
+    broken = accounts.withColumn("email", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        CT.create_or_replace_table(broken, "cat_t.safe")
+    same(CT.read_catalog_table(spark, "cat_t.safe", accounts.columns), accounts)
+
+
 def test_lifecycle_keeps_every_row(spark, accounts):
     first, rest = halves(accounts)
     got = CT.table_lifecycle(spark, first, rest, "cat_t.people", "cat_t.people_v2", "accounts", NEW)
