@@ -1,8 +1,9 @@
 """Documents that hold benchmark items, word for word or edited.
 
-Runs of three words from an item are seeds, but for those that are common in
-the corpus.  Wherever a document has a seed, the passage around it is aligned
-with the item (Smith-Waterman over words) and the alignment's score decides.
+Runs of three words from an item are seeds, however common they are.  Wherever
+a document has a seed, the passage around it is aligned with the item
+(Smith-Waterman over words) and the alignment's score decides.  Passages that
+hold too few of the item's words to reach the least score are passed over.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SEED = 3
 MATCH, CHANGE, GAP = 2, -1, -1
 #: Bytes of item text that the tasks hold at a time.
 BLOCK_BYTES = 16 << 20
+#: Seeds of a document, and passages, that are looked at together.
+HITS, PASSAGES = 1 << 20, 1 << 12
 #: ASCII capitals become small; other ASCII than letters and digits becomes a space.
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
@@ -46,6 +49,8 @@ class Items:
         split = [words_of(t) for t in self.texts]
         self.number = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
         self.words = [np.array([self.number[w] for w in words], np.int64) for words in split]
+        self.lengths = np.array([len(w) for w in self.words])
+        self.flat, self.starts = np.concatenate(self.words), np.cumsum(self.lengths) - self.lengths
         codes = [self.seed_codes(w)[0] for w in self.words]
         code = np.concatenate(codes)
         item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
@@ -66,15 +71,17 @@ class Items:
         number = self.number.get
         return np.array([number(w, 0) for w in words_of(text)], np.int64)
 
-    def rare(self, documents: np.ndarray) -> np.ndarray:
-        """Which seeds to search: those that aren't far more frequent than the
-        middle one of their item.  At least half of an item's seeds stay, and
-        all of them where copies of the item make them frequent."""
-        order = np.lexsort((documents, self.item))
-        size = np.bincount(self.item, minlength=len(self.words))
-        middle = np.cumsum(size) - size + np.maximum(size - 1, 0) // 2
-        typical = documents[order[np.minimum(middle, len(order) - 1)]]
-        return documents <= 4 * typical[self.item] + 8
+    def shared(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """How many words of each item the passage from ``start`` to ``stop``
+        of a text holds: no alignment matches more."""
+        order = np.argsort(words, kind="stable")
+        known = np.append(words[order] * (len(words) + 1) + order, np.iinfo(np.int64).max)
+        sizes = self.lengths[item]
+        first = np.cumsum(sizes) - sizes
+        wanted = self.flat[np.arange(sizes.sum()) + np.repeat(self.starts[item] - first, sizes)] * (len(words) + 1)
+        # the first place of the word in the passage or after it
+        place = known[np.searchsorted(known, wanted + np.repeat(np.maximum(start, 0), sizes))]
+        return np.add.reduceat(place < wanted + np.repeat(np.clip(stop, 0, len(words)), sizes), first, dtype=np.int64)
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -95,60 +102,47 @@ def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _matches(items: Items, searched: np.ndarray, texts: list[str], least: float) -> list[tuple[int, int, float]]:
+def _matches(items: Items, texts: list[str], least: float) -> list[tuple[int, int, float]]:
     """Text, item and score of all items found in the texts."""
-    code, item, place = items.code[searched], items.item[searched], items.place[searched]
-    lengths = np.array([len(w) for w in items.words])
     found: list[tuple[int, int, float]] = []
     for n, text in enumerate(texts):
         words = items.numbers(text)
         codes, at = items.seed_codes(words)
-        low, high = np.searchsorted(code, codes, "left"), np.searchsorted(code, codes, "right")
-        counts = high - low
-        if not counts.any():
+        low, high = np.searchsorted(items.code, codes, "left"), np.searchsorted(items.code, codes, "right")
+        seeds = np.flatnonzero(high > low)
+        if not len(seeds):
             continue
-        hit = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        # windows twice as long as the item start half an item before its first word
-        begin = np.repeat(at, counts) - place[hit]
-        pace = np.maximum(lengths[item[hit]] // 2, 1)
-        windows = np.unique(np.stack((item[hit], begin // pace), 1), axis=0)
         best: dict[int, float] = {}
-        for part in np.array_split(windows, len(windows) // 256 + 1):
-            sizes = lengths[part[:, 0]]
-            start = (part[:, 1] - 1) * np.maximum(sizes // 2, 1)
-            span = np.arange(int(sizes.max()) * 5 // 2 + 4)
-            places = start[:, None] + span
-            inside = (places >= 0) & (places < len(words)) & (span < sizes[:, None] * 5 // 2 + 4)
-            passages = np.where(inside, words[np.where(inside, places, 0)], 0)
-            wanted = np.zeros((len(part), int(sizes.max())), np.int64)
-            for i, k in enumerate(part[:, 0]):
-                wanted[i, : lengths[k]] = items.words[k]
-            for k, score in zip(part[:, 0].tolist(), (align(passages, wanted) / (MATCH * sizes)).tolist()):
-                best[k] = max(score, best.get(k, 0.0))
+        for some in np.array_split(seeds, min((high - low).sum() // HITS + 1, len(seeds))):
+            counts = high[some] - low[some]
+            hit = np.repeat(low[some] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            # windows twice as long as the item start half an item before its first word
+            begin = np.repeat(at[some], counts) - items.place[hit]
+            pace = np.maximum(items.lengths[items.item[hit]] // 2, 1)
+            windows = np.unique(np.stack((items.item[hit], begin // pace), 1), axis=0)
+            for part in np.array_split(windows, len(windows) // PASSAGES + 1):
+                _score(items, words, part, least, best)
         found += [(n, k, s) for k, s in best.items() if s >= least]
     return found
 
 
-def _count_seeds(docs: DataFrame, text_col: str, items, size: int) -> np.ndarray:
-    """In how many texts each seed occurs."""
-
-    def run(batches):
-        seeds = items.value.code
-        total = np.zeros(len(seeds) + 1, np.int64)
-        for batch in batches:
-            for part in text_slices(batch, column=0):
-                for text in part.column(0).to_pylist():
-                    codes = np.unique(items.value.seed_codes(items.value.numbers(text or ""))[0])
-                    low, high = np.searchsorted(seeds, codes, "left"), np.searchsorted(seeds, codes, "right")
-                    total += np.bincount(low[low < high], minlength=len(total)) - np.bincount(high[low < high], minlength=len(total))
-        counts = np.cumsum(total)[:-1]
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["seed", "n"])
-
-    counts = np.zeros(size, np.int64)
-    for seed, n in docs.select(text_col).mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-        counts[seed] = n
-    return counts
+def _score(items: Items, words: np.ndarray, windows: np.ndarray, least: float, best: dict[int, float]) -> None:
+    """Raise ``best``, the score of each item, by the windows (item and number)
+    of a text that can reach ``least``."""
+    item, sizes = windows[:, 0], items.lengths[windows[:, 0]]
+    start = (windows[:, 1] - 1) * np.maximum(sizes // 2, 1)
+    stop = start + sizes * 5 // 2 + 4
+    likely = np.flatnonzero(items.shared(words, item, start, stop) / sizes >= least)
+    for part in np.split(likely, range(256, len(likely), 256)) if len(likely) else ():
+        longest = int(sizes[part].max())
+        places = start[part, None] + np.arange(longest * 5 // 2 + 4)
+        inside = (places >= 0) & (places < len(words)) & (places < stop[part, None])
+        passages = np.where(inside, words[np.where(inside, places, 0)], 0)
+        wanted = np.zeros((len(part), longest), np.int64)
+        for i, k in enumerate(item[part]):
+            wanted[i, : items.lengths[k]] = items.words[k]
+        for k, score in zip(item[part].tolist(), (align(passages, wanted) / (MATCH * sizes[part])).tolist()):
+            best[k] = max(score, best.get(k, 0.0))
 
 
 def find_contamination(
@@ -180,17 +174,16 @@ def find_contamination(
         if items is None or not len(items.code):
             continue
         shared = spark.sparkContext.broadcast(items)
-        searched = items.rare(_count_seeds(docs, text_col, shared, len(items.code)))
         ids = pa.array([row[0] for row in block])
-        found = found.unionByName(docs.mapInArrow(_search(shared, searched, ids, least, id_col, item_col), out))
+        found = found.unionByName(docs.mapInArrow(_search(shared, ids, least, id_col, item_col), out))
     return found
 
 
-def _search(items, searched: np.ndarray, ids: pa.Array, least: float, id_col: str, item_col: str):
+def _search(items, ids: pa.Array, least: float, id_col: str, item_col: str):
     def run(batches):
         for batch in batches:
             for part in text_slices(batch):
-                rows = _matches(items.value, searched, [t or "" for t in part.column(1).to_pylist()], least)
+                rows = _matches(items.value, [t or "" for t in part.column(1).to_pylist()], least)
                 columns = [part.column(0).take(pa.array([r[0] for r in rows], pa.int64()))]
                 columns += [ids.take(pa.array([r[1] for r in rows], pa.int64())), pa.array([r[2] for r in rows], pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, item_col, "score"])
