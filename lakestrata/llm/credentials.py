@@ -2,14 +2,15 @@
 
 A window slides over every long string of a character class.  Its Shannon
 entropy follows from the counts of its characters, of which each step changes
-two.  Windows above the class's limit are secrets unless the string is on the
-allow-list.
+two.  Windows above the class's limit are secrets unless they overlap a match
+of the allow-list; the parts of a path are then judged one by one.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log2
 
@@ -44,16 +45,24 @@ class CharacterClass:
 #: 3.9; 24 random letters and digits have about 4.3.
 CLASSES = (CharacterClass("[0-9A-Fa-f]", 24, 3.0), CharacterClass("[A-Za-z0-9+/_-]", 24, 4.0))
 #: Random-looking strings that are no secrets: alphabets and digit rows,
-#: identifiers with the dashes of a UUID, content digests and links.
+#: identifiers with the dashes of a UUID, content digests and links.  Links are
+#: told by parts in lower case, as random strings hold slashes too.
 ALLOWED = (
     r"(?i)abcdefgh|0123456789",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|x{8}",
-    r"^//|/[a-z]+/[a-z]+/",
+    r"^//|(?:/[a-z]+){2,}/",
 )
 #: Every string of a class lies in a run of these characters.
 _RUN = bytes(ord("x") if chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_-") else ord(" ") for b in range(256))
 _LONG_RUN = re.compile(rb"x{24,}")
+_PATH_PART = re.compile(r"[^/]+")
+
+
+def allow_list(allowed: Sequence[str]) -> re.Pattern | None:
+    """One pattern for all; ``(?i)`` in front holds for its own entry only."""
+    entries = [f"(?i:{a.removeprefix('(?i)')})" if a.startswith("(?i)") else f"(?:{a})" for a in allowed]
+    return re.compile("|".join(entries)) if entries else None
 
 
 def entropy_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
@@ -61,7 +70,7 @@ def entropy_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
     character."""
     if len(text) < window:
         return []
-    weight = [0.0] + [n * log2(n) for n in range(1, window + 1)]
+    weight = [0.0] + [n * log2(n) for n in range(1, window + 2)]
     limit = (log2(window) - bits) * window + 1e-9
     counts: dict[str, int] = {}
     total = 0.0
@@ -84,6 +93,21 @@ def entropy_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _random_spans(
+    string: str, start: int, end: int, kind: CharacterClass, excused: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """Entropy spans of a part of ``string`` that overlap none of the
+    ``excused`` places; of others, those within one part of a path."""
+    for a, b in entropy_spans(string[start:end], kind.window, kind.bits):
+        a, b = start + a, start + b
+        after = bisect_right(excused, a, key=lambda place: place[1])
+        if after == len(excused) or excused[after][0] >= b:
+            yield a, b
+        elif "/" in string[a:b]:
+            for part in _PATH_PART.finditer(string, a, b):
+                yield from _random_spans(string, *part.span(), kind, excused)
+
+
 def find_secrets(
     text: str, classes: Sequence[CharacterClass] = CLASSES, allowed: re.Pattern | None = None
 ) -> list[tuple[str, int, int]]:
@@ -107,12 +131,11 @@ def find_secrets(
                 for m in HEX.finditer(string)
                 if m.end() - m.start() >= LEAST_HEX
             ]
-            if allowed and allowed.search(string):
-                continue
+            excused = [m.span() for m in allowed.finditer(string)] if allowed else []
             for kind in classes:
                 for part in re.finditer(kind.characters + "+", string):
-                    for a, b in entropy_spans(part[0], kind.window, kind.bits):
-                        a, b = start + part.start() + a, start + part.start() + b
+                    for a, b in _random_spans(string, *part.span(), kind, excused):
+                        a, b = start + a, start + b
                         if not any(x <= a and b <= y for _, x, y in found):
                             found.append(("entropy", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -136,10 +159,9 @@ def scan_secrets(
     if any(c.window < 24 for c in classes):
         raise ValueError("windows must span at least 24 characters")
     span = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
-    pattern = "|".join(f"(?:{a.removeprefix('(?i)')})" for a in allowed)
 
     def start():
-        suppress = re.compile(pattern, re.IGNORECASE) if pattern else None
+        suppress = allow_list(allowed)
 
         def rows(texts: list[str]) -> list:
             return [[[dict(kind=k, start=a, end=b) for k, a, b in find_secrets(t, classes, suppress)] for t in texts]]
@@ -164,7 +186,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_i
     ``scan_secrets`` finds with its default settings.  Null becomes ""."""
 
     def start():
-        allowed = re.compile("|".join(f"(?:{a.removeprefix('(?i)')})" for a in ALLOWED), re.IGNORECASE)
+        allowed = allow_list(ALLOWED)
         return lambda texts: [[redact(t, find_secrets(t, CLASSES, allowed), mark) for t in texts]]
 
     return map_texts(docs, start, [StructField("redacted", StringType())], id_col, text_col)
