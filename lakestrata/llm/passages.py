@@ -5,7 +5,8 @@ bytes have the least hash among the 35 in the string.  Documents are dealt
 into blocks; a block asks which of its anchors occur elsewhere, and sends the
 surroundings of those to as many shards, packed together.  A shard sorts all suffixes of its pieces by
 induction, reads equal 50-byte strings off the common prefixes of neighbours,
-and tells each piece which of its strings an earlier document has.
+and tells each piece which of its strings an earlier document has.  Very many
+pieces around one anchor are sorted by what stands before and after it instead.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ AROUND = LENGTH - ANCHOR + 1
 PIECE = 2 * LENGTH - ANCHOR
 #: Bytes of text in a block.
 BLOCK_BYTES = 12 << 20
-#: Pieces whose suffixes are sorted together; more only around one anchor.
+#: Pieces whose suffixes are sorted together at most.
 SORTED_PIECES = 1 << 13
 #: Marks all strings of a piece.
 _ALL = (1 << AROUND) - 1
@@ -177,6 +178,38 @@ def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> np.ndarray:
     return found @ (1 << np.arange(AROUND))
 
 
+def _classes(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of byte rows, and how many first bytes each shares with the
+    one before it in that order."""
+    order = np.lexsort(sides.T[::-1])
+    same = np.ones((len(sides), sides.shape[1] + 1), bool)
+    same[1:, :-1] = sides[order[1:]] == sides[order[:-1]]
+    same[:, -1] = False
+    return order, same.argmin(1)
+
+
+def earlier_strings_around(pieces: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """What ``earlier_strings`` tells, for pieces around one anchor.
+
+    A string is then known by its bytes before the anchor and those after it.
+    Each side is sorted once, so a piece takes some hundred bytes of memory
+    where the suffixes of all its bytes take thousands.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, PIECE)
+    sides = [_classes(data[:, AROUND - 2 :: -1]), _classes(data[:, LENGTH:])]
+    found = np.zeros(len(pieces), np.int64)
+    for k in range(AROUND):
+        key = np.zeros(len(pieces), np.int64)
+        for (order, shared), length in zip(sides, (AROUND - 1 - k, k)):
+            key *= len(pieces)
+            key[order] += np.cumsum(shared < length)
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        least = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(first, append=len(order)))
+        found[order] |= (least < docs[order]).astype(np.int64) << k
+    return found
+
+
 def _texts(block: pa.Table):
     """Row, number and text of each document of a block, always in the same
     order but for equal ones."""
@@ -268,11 +301,15 @@ def _sort(sent: pa.Table) -> pa.Table:
     marks: dict[bytes, int] = {}
     start = 0
     while start < len(compared):
-        stop = min(start + SORTED_PIECES, len(compared))
-        while stop < len(compared) and anchor(compared[stop]) == anchor(compared[stop - 1]):
-            stop += 1
+        around = varied[anchor(compared[start])]
+        if around > SORTED_PIECES:
+            stop, tell = start + around, earlier_strings_around
+        else:
+            stop, tell = min(start + SORTED_PIECES, len(compared)), earlier_strings
+            while stop < len(compared) and anchor(compared[stop]) == anchor(compared[stop - 1]):
+                stop -= 1
         part = compared[start:stop]
-        marks.update(zip(part, earlier_strings(part, np.array([first[p] for p in part])).tolist()))
+        marks.update(zip(part, tell(part, np.array([first[p] for p in part])).tolist()))
         start = stop
     found = np.array([marks.get(p, 0) if d == first[p] else _ALL for p, d in zip(pieces, numbers)], np.int64)
     told = [zstandard.compress(f.tobytes()) for f in np.split(found, np.cumsum([len(d) for d in docs])[:-1])]

@@ -6,7 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
+from lakestrata.llm import passages
 from lakestrata.llm.passages import remove_repeated_passages, suffix_array
 from tests.llm.conftest import ODD
 
@@ -37,6 +40,30 @@ def test_repeated_passages(docs_of):
         assert found[number] == (len(data), sum(gone), runs, kept)
 
 
+def test_varied_text_around_one_anchor_is_sorted_in_bounded_parts(monkeypatch):
+    rng = random.Random(3)
+    sides = ["".join(rng.choices("ab", k=34)) for _ in range(12)]
+    pieces = set()
+    for anchor, number in (("one sixteen char", 300), ("two sixteen char", 15), ("six sixteen char", 12)):
+        for _ in range(number):
+            (a, b, c, d), i, j = rng.choices(sides, k=4), rng.randrange(35), rng.randrange(35)
+            pieces.add((a[:i] + b[i:] + anchor + c[:j] + d[j:]).encode())
+    pieces = sorted(pieces, key=lambda p: p[::-1])
+    docs = [rng.randrange(100) for _ in pieces]
+    packed = zstandard.compress(np.array(docs).tobytes() + b"".join(pieces))
+    sizes, sort = [], passages.earlier_strings
+    monkeypatch.setattr(passages, "SORTED_PIECES", 20)
+    monkeypatch.setattr(passages, "earlier_strings", lambda part, docs: sizes.append(len(part)) or sort(part, docs))
+    told = passages._sort(pa.table({"shard": [0], "block": [0], "pieces": [packed]}))
+    found = np.frombuffer(zstandard.decompress(told.column("found")[0].as_py()), np.int64)
+    least: dict[bytes, int] = {}
+    for piece, doc in zip(pieces, docs):
+        for k in range(35):
+            least[piece[k : k + 50]] = min(doc, least.get(piece[k : k + 50], doc))
+    assert found.tolist() == [sum((least[p[k : k + 50]] < d) << k for k in range(35)) for p, d in zip(pieces, docs)]
+    assert sizes and max(sizes) <= 20
+
+
 def test_odd_texts(docs_of):
     assert sorted(r.n_bytes for r in remove_repeated_passages(docs_of(ODD)).collect()) == [0, 0, 3, 17, 17, 17]
     assert remove_repeated_passages(docs_of(ODD).limit(0)).count() == 0
