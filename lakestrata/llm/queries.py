@@ -16,6 +16,7 @@ from lakestrata.llm.language import identify_languages, learn_languages
 from lakestrata.llm.licenses import PHRASES, scan_licenses
 from lakestrata.llm.passages import remove_repeated_passages
 from lakestrata.llm.pitman_yor import score_texts
+from lakestrata.llm.ranking import rank_documents
 from lakestrata.llm.simhash import group_near_duplicates
 from lakestrata.llm.toxicity import learn_toxicity, score_toxicity
 from lakestrata.llm.vectors import group_near_vectors
@@ -132,3 +133,9 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without the passages of 50 bytes or more
     that an earlier one holds."""
     return remove_repeated_passages(_documents(spark, sf_dir))
+
+
+def best_documents_of_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each
+    benchmark item."""
+    return rank_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), depth=10)
