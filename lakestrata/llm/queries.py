@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.llm.alignment import align_tokenizers
 from lakestrata.llm.bpe import encode_and_decode
 from lakestrata.llm.common import crc_remainder
 from lakestrata.llm.contamination import find_contamination
@@ -26,10 +27,10 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The lower-casing vocabulary in ``folder``, by default in that which
-    the environment variable TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, by default the lower-casing one, in ``folder``, by
+    default in that which the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +140,13 @@ def best_documents_of_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that share the most telling words with each
     benchmark item."""
     return rank_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), depth=10)
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in each
+    document, and how common those overlaps are in all of them."""
+    paths = tokenizer_path(name="byte_bpe_50k.json"), tokenizer_path(name="piece_bpe_32k.model")
+    return align_tokenizers(_documents(spark, sf_dir), *paths).select(
+        *["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"],
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
