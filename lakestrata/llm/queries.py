@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm.alignment import align_tokenizers
@@ -16,6 +16,7 @@ from lakestrata.llm.credentials import scan_secrets
 from lakestrata.llm.language import identify_languages, learn_languages
 from lakestrata.llm.licenses import PHRASES, scan_licenses
 from lakestrata.llm.passages import remove_repeated_passages
+from lakestrata.llm.personal import FORMS, scan_personal_data
 from lakestrata.llm.pitman_yor import score_texts
 from lakestrata.llm.ranking import rank_documents
 from lakestrata.llm.simhash import group_near_duplicates
@@ -27,6 +28,12 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def _shown(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    show = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(spans, show), ",")
+
+
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file, by default the lower-casing one, in ``folder``, by
     default in that which the environment variable TOKENIZER_DIR names."""
@@ -61,17 +68,14 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and random-looking strings,
     with counts of the known forms and a digest of their places."""
-    spans = lambda found: F.array_join(
-        F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
-    )
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return scan_secrets(_documents(spark, sf_dir)).select(
         "doc_id",
         count("assign"),
         count("access"),
         count("hex"),
-        F.sha2(spans(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
-        spans(F.col("secrets")).alias("spans"),
+        F.sha2(_shown(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        _shown(F.col("secrets")).alias("spans"),
     )
 
 
@@ -150,3 +154,16 @@ def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
         *["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"],
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds mail and network addresses, card and phone
+    numbers, or other personal numbers, with counts of the known forms and a
+    digest of their places."""
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return scan_personal_data(_documents(spark, sf_dir)).select(
+        "doc_id",
+        *[count(kind) for kind in FORMS],
+        F.sha2(_shown(F.filter("found", lambda s: s["kind"].isin(FORMS))), 256).alias("base_sha256"),
+        _shown(F.col("found")).alias("spans"),
+    )
