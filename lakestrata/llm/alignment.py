@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakestrata.llm.bpe import _byte_letters
-from lakestrata.llm.common import stored, text_slices
+from lakestrata.llm.common import stored, text_slices, without_collector
 
 #: Pairs that a task holds with their counts; more take several passes.
 PIECE_PAIRS = 1 << 22
@@ -33,14 +34,25 @@ FAN_IN = 64
 _SHARD_IDS = 256
 #: A pair is its first id times this and its second id.
 _SECOND = 1 << 32
-#: Characters that are aligned together.
-_TOGETHER = 1 << 21
+#: Bytes or characters of text that are aligned together.
+_TOGETHER = 1 << 20
 #: Stretches of text that a task remembers before it starts anew.
-_REMEMBERED = 300_000
-#: From a space that follows other text to the next such space.  No token of
-#: either tokenizer reaches over these borders.
-_STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+_REMEMBERED = 200_000
+#: What stands between a space that follows other text and the next such
+#: space.  No token of either tokenizer reaches over these borders.
+_STRETCH = re.compile(r" (\s*\S*(?:[^\S ]\s*\S*)*)")
 _BORDER = re.compile(r"(?<=\S) ")
+_LOOSE_SPACE = re.compile(r"\s ")
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, kind="stable")
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class PerfectHash:
@@ -119,87 +131,113 @@ class PairTable:
 class Aligner:
     """Cuts stretches of text with both tokenizers and links their tokens.
 
-    Stretches are numbered as they come; ``sizes`` has a row for each: tokens
+    Stretches are numbered as they come.  ``sizes`` has a row for each: tokens
     of the first, of the second, groups, links, then ``n_best`` and
-    ``count_sum`` if ``table`` gives counts.  A stretch that a tokenizer does
-    not give back has -1 for its tokens.
+    ``count_sum`` by ``table``.  ``broken`` tells those that a tokenizer does
+    not give back.  With a table ``groups`` shows the ids of each stretch,
+    without one ``links`` holds its pairs up to ``stops``.
     """
 
     def __init__(self, byte_spec: str, piece_model: bytes, table: PairTable | None = None):
         self.first = Tokenizer.from_str(byte_spec)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=piece_model)
+        self.table = table
         value = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        self.first_bytes = {
-            i: bytes(value[c] for c in token) for token, i in self.first.get_vocab(False).items() if value.keys() >= {*token}
-        }
+        tokens = sorted((i, token) for token, i in self.first.get_vocab(False).items())
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
+        #: The bytes of each id of both.
+        self.bytes = [
+            [bytes(value.get(c, 0) for c in token) for _, token in tokens],
+            [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
         ]
-        self.table = table
+        self.lengths = [np.array([*map(len, of)], np.int64) for of in self.bytes]
+        self.letters = [np.frombuffer(b"".join(of), np.uint8) for of in self.bytes]
+        #: The model adds a space to a text, but not to an empty one.
+        self.space = [self.second.piece_to_id("▁")]
+        #: Each id of both, with each sign that can follow it.
+        ids = [str(i) for of in self.bytes for i in range(len(of))]
+        self.shown = [i + sign for sign in ",|;" for i in ids] if table else []
+        self.shown_lengths = np.array([*map(len, self.shown)], np.int64)
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.sizes = np.zeros((0, 6), np.int64)
+        self.broken = np.zeros(0, bool)
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
-
+        self.links = np.zeros(0, np.int64)
+        self.stops = np.zeros(0, np.int64)
+
+    def _encode(self, stretches: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Whether both tokenizers give each stretch back, and the number of
+        tokens and the ids of those where they do."""
+        texts = [f" {s}" for s in stretches]
+        first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        second = [ids or self.space for ids in self.second.encode(stretches, num_threads=1)]
+        counts = [np.fromiter(map(len, of), np.int64, len(of)) for of in (first, second)]
+        ids = [np.fromiter(chain.from_iterable(of), np.int64, n.sum()) for of, n in zip((first, second), counts)]
+        data = [t.encode() for t in texts]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        good = np.ones(len(texts), bool)
+        for of, n, lengths in zip(ids, counts, self.lengths):
+            good &= np.add.reduceat(lengths[of], np.cumsum(n) - n) == sizes
+        data = np.frombuffer(b"".join([d for d, g in zip(data, good.tolist()) if g]), np.uint8)
+        same = np.ones(len(data), bool)
+        for of, n, lengths, letters in zip(ids, counts, self.lengths, self.letters):
+            of = of[np.repeat(good, n)]
+            same &= letters[_runs((np.cumsum(lengths) - lengths)[of], lengths[of])] == data
+        if len(data):
+            good[good] = np.logical_and.reduceat(same, np.cumsum(sizes[good]) - sizes[good])
+        return good, [n[good] for n in counts], [of[np.repeat(good, n)] for of, n in zip(ids, counts)]
+
+    @without_collector
     def learn(self, stretches: list[str]) -> None:
         """Align stretches that have no number yet."""
-        first = [e.ids for e in self.first.encode_batch_fast(stretches, add_special_tokens=False)]
-        # the model adds a space to a text, but not to an empty one
-        space = [self.second.piece_to_id("▁")]
-        second = [ids or space for ids in self.second.encode([s[1:] for s in stretches], num_threads=1)]
-        sizes = np.zeros((len(stretches), 6), np.int64)
-        good, lengths = [], []
-        for i, stretch in enumerate(stretches):
-            data = stretch.encode()
-            if b"".join([self.first_bytes[t] for t in first[i]]) == data == b"".join([self.second_bytes[t] for t in second[i]]):
-                good.append(i)
-                lengths.append(len(data))
-            else:
-                sizes[i, :2] = -1
-        groups, pairs = [""] * len(stretches), [np.zeros(0, np.int64)] * len(stretches)
-        # all tokens in a row: where each ends, counted from the first stretch
-        ids = [[t for i in good for t in tokens[i]] for tokens in (first, second)]
-        ends = [
-            np.cumsum([len(known[t]) for t in tokens], dtype=np.int64)
-            for known, tokens in zip((self.first_bytes, self.second_bytes), ids)
-        ]
-        links = np.union1d(*ends)
-        a, b = (np.searchsorted(e, links) for e in ends)
-        linked = np.array(ids[0], np.int64)[a] * _SECOND + np.array(ids[1], np.int64)[b]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        cuts = [(np.searchsorted(e, shared) + 1).tolist() for e in ends]
-        stops = np.cumsum(lengths, dtype=np.int64)
-        link_stop, group_stop = np.searchsorted(links, stops, "right").tolist(), np.searchsorted(shared, stops, "right").tolist()
-        names = [[*map(str, tokens)] for tokens in ids]
-        shown = [
-            f"{','.join(names[0][i:j])}|{','.join(names[1][k:m])}"
-            for i, j, k, m in zip([0, *cuts[0]], cuts[0], [0, *cuts[1]], cuts[1])
-        ]
-        if good:
-            sizes[good, 0], sizes[good, 1] = [len(first[i]) for i in good], [len(second[i]) for i in good]
-            sizes[good, 2], sizes[good, 3] = np.diff(group_stop, prepend=0), np.diff(link_stop, prepend=0)
-        if good and self.table:
-            count, best = self.table.look_up(linked)
-            starts = [0, *link_stop[:-1]]
-            sizes[good, 4], sizes[good, 5] = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
-        for i, g, h, k, m in zip(good, [0, *group_stop], group_stop, [0, *link_stop], link_stop):
-            groups[i] = ";".join(shown[g:h])
-            if not self.table:
-                pairs[i] = np.unique(linked[k:m])
-        self.number.update(zip(stretches, range(len(self.groups), len(self.groups) + len(stretches))))
-        self.sizes = np.concatenate((self.sizes, sizes))
-        self.groups += groups
-        self.pairs += pairs
-
-    def read(self, texts: list[str]) -> Iterator[tuple[int, list[int]]]:
-        """Rows of ``texts`` with the numbers of their stretches, in order; a
-        long text comes in several parts.  The numbers hold until the next
-        row is asked for."""
+        good, counts, ids = self._encode(stretches)
+        sizes, groups, link_count = np.zeros((len(good), 6), np.int64), [""] * len(good), np.zeros(len(good), np.int64)
+        linked = np.zeros(0, np.int64)
+        if good.any():
+            # all stretches in a row: where each token, link and group ends
+            ends = [np.cumsum(lengths[of]) for lengths, of in zip(self.lengths, ids)]
+            both = np.sort(np.concatenate(ends), kind="stable")
+            links, shared = _distinct(both), both[1:][both[1:] == both[:-1]]
+            linked = ids[0][np.searchsorted(ends[0], links)] * _SECOND + ids[1][np.searchsorted(ends[1], links)]
+            stops = ends[0][np.cumsum(counts[0]) - 1]
+            link_stop = np.searchsorted(links, stops, "right")
+            link_count[good] = np.diff(link_stop, prepend=0)
+            sizes[good, :4] = np.stack([*counts, np.diff(np.searchsorted(shared, stops, "right"), prepend=0), link_count[good]], 1)
+            if self.table:
+                starts = np.append(0, link_stop[:-1])
+                for column, values in zip((5, 4), self.table.look_up(linked)):
+                    sizes[good, column] = np.add.reduceat(values.astype(np.int64), starts)
+                shown = self._show(ids, [np.searchsorted(shared, e) for e in ends], np.cumsum(sum(counts)))
+                for i, text in zip(np.flatnonzero(good).tolist(), shown):
+                    groups[i] = text
+        self.number.update(zip(stretches, range(len(self.broken), len(self.broken) + len(good))))
+        self.sizes, self.broken = np.concatenate((self.sizes, sizes)), np.append(self.broken, ~good)
+        if self.table:
+            self.groups += groups
+        else:
+            self.stops = np.append(self.stops, len(self.links) + np.cumsum(link_count))
+            self.links = np.append(self.links, linked)
+
+    def _show(self, ids: list[np.ndarray], group: list[np.ndarray], stops: np.ndarray) -> Iterator[str]:
+        """The ids of each stretch by group, those of the first tokenizer
+        before those of the second; ``stops`` counts both."""
+        side = np.concatenate([2 * group[0], 2 * group[1] + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        # a comma within a side, a bar between both, a semicolon behind a group
+        sign = np.append(np.where(side[1:] == side[:-1], 0, np.where(side[:-1] % 2 == 0, 1, 2)), 2)
+        piece = np.concatenate([ids[0], ids[1] + len(self.bytes[0])])[order] + sign * (len(self.shown) // 3)
+        text = "".join([self.shown[i] for i in piece.tolist()])
+        ends = np.cumsum(self.shown_lengths[piece])[stops - 1].tolist()
+        return (text[a : b - 1] for a, b in zip([0, *ends], ends))
+
+    def read(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A row of ``texts`` and a number for every stretch, in order, many
+        at a time.  The numbers hold until more are asked for."""
         waiting: list[tuple[int, list[str]]] = []
         size = 0
         for row, text in enumerate(texts):
@@ -208,22 +246,41 @@ class Aligner:
             while start < len(text):
                 border = _BORDER.search(text, start + _TOGETHER)
                 stop = border.start() if border else len(text)
-                waiting.append((row, _STRETCH.findall(text, start, stop)))
+                loose = _LOOSE_SPACE.search(text, start, stop)
+                waiting.append((row, _STRETCH.findall(text, start, stop) if loose else text[start + 1 : stop].split(" ")))
                 size += stop - start
                 start = stop
                 if size >= _TOGETHER:
-                    yield from self._numbered(waiting)
+                    yield self._numbered(waiting)
                     waiting, size = [], 0
-        yield from self._numbered(waiting)
+        if waiting:
+            yield self._numbered(waiting)
 
-    def _numbered(self, parts: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list[int]]]:
+    def _numbered(self, parts: list[tuple[int, list[str]]]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.number) > _REMEMBERED:
             self.forget()
-        new = {s for _, stretches in parts for s in stretches} - self.number.keys()
-        if new:
-            self.learn(sorted(new))
-        for row, stretches in parts:
-            yield row, [self.number[s] for s in stretches]
+        stretches = [s for _, of_text in parts for s in of_text]
+        if new := {*stretches} - self.number.keys():
+            self.learn([*new])
+        rows = np.repeat([row for row, _ in parts], [len(of_text) for _, of_text in parts])
+        return rows, np.fromiter(map(self.number.__getitem__, stretches), np.int64, len(stretches))
+
+    def pairs(self, rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and pairs that are linked in these stretches; a row's pair
+        may come again."""
+        row, number = np.divmod(_distinct(rows * len(self.broken) + numbers), len(self.broken))
+        size = np.diff(self.stops, prepend=0)[number]
+        return np.repeat(row, size), self.links[_runs(self.stops[number] - size, size)]
+
+
+def _added(pairs: np.ndarray, counts: np.ndarray, row: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the number of rows that hold each pair to its count."""
+    distinct = _distinct(np.append(pairs, held))
+    total = np.zeros(len(distinct), np.int64)
+    total[np.searchsorted(distinct, pairs)] = counts
+    size = max(len(distinct), 1)
+    once = _distinct(row * size + np.searchsorted(distinct, held)) % size
+    return distinct, total + np.bincount(once, minlength=len(distinct))
 
 
 def _local_counts(docs: DataFrame, vocabularies, id_col: str, text_col: str) -> DataFrame:
@@ -242,24 +299,20 @@ def _local_counts(docs: DataFrame, vocabularies, id_col: str, text_col: str) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*vocabularies.value)
-        pairs = counts = np.zeros(0, np.int64)
-        for part in (p for batch in batches for p in text_slices(batch, column=0)):
+        none = np.zeros(0, np.int64)
+        pairs = counts = none
+        for part in (p for batch in batches for p in text_slices(batch, column=0, limit=_TOGETHER)):
             texts = [t or "" for t in part.column(0).to_pylist()]
-            held: list[list[np.ndarray]] = [[] for _ in texts]
             broken = np.zeros(len(texts), bool)
-            for row, numbers in aligner.read(texts):
-                distinct = np.unique(numbers)
-                broken[row] |= (aligner.sizes[distinct, 0] < 0).any()
-                held[row].append(np.unique(np.concatenate([aligner.pairs[n] for n in distinct.tolist()])))
-            of_docs = [np.unique(np.concatenate(h)) for h, b in zip(held, broken) if h and not b]
-            found = np.concatenate([pairs, *of_docs])
-            weights = np.append(counts, np.ones(len(found) - len(pairs), np.int64))
-            pairs, row_of = np.unique(found, return_inverse=True)
-            counts = np.zeros(len(pairs), np.int64)
-            np.add.at(counts, row_of, weights)
+            linked = [(none, none)]
+            for rows, numbers in aligner.read(texts):
+                broken[rows[aligner.broken[numbers]]] = True
+                linked.append(aligner.pairs(rows, numbers))
+            row, held = (np.concatenate(column) for column in zip(*linked))
+            pairs, counts = _added(pairs, counts, row[~broken[row]], held[~broken[row]])
             if len(pairs) > PIECE_PAIRS:
                 yield table(pairs, counts)
-                pairs = counts = np.zeros(0, np.int64)
+                pairs = counts = none
         if len(pairs):
             yield table(pairs, counts)
 
@@ -304,15 +357,17 @@ def _aligned(docs: DataFrame, vocabularies, table, keep_text: bool) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*vocabularies.value, table.value if table else PairTable({}))
-        for part in (p for batch in batches for p in text_slices(batch)):
+        for part in (p for batch in batches for p in text_slices(batch, limit=_TOGETHER)):
             sizes = np.zeros((part.num_rows, 6), np.int64)
             groups: list[list[str]] = [[] for _ in range(part.num_rows)]
             broken = np.zeros(part.num_rows, bool)
-            for row, numbers in aligner.read([t or "" for t in part.column(1).to_pylist()]):
-                rows = aligner.sizes[numbers]
-                broken[row] |= (rows[:, 0] < 0).any()
-                sizes[row] += rows.sum(0)
-                groups[row].append(";".join([aligner.groups[n] for n in numbers]))
+            for rows, numbers in aligner.read([t or "" for t in part.column(1).to_pylist()]):
+                broken[rows[aligner.broken[numbers]]] = True
+                starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                sizes[rows[starts]] += np.add.reduceat(aligner.sizes[numbers], starts)
+                shown = [aligner.groups[n] for n in numbers.tolist()]
+                for row, start, stop in zip(rows[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(shown)]):
+                    groups[row].append(";".join(shown[start:stop]))
             sizes[broken] = 0
             before = [part.column(c).to_numpy() for c in (2, 3)]
             texts = part.column(1) if keep_text else pa.nulls(part.num_rows, arrow.field(1).type)
