@@ -9,19 +9,21 @@ in a tree.  A second pass aligns the documents again and looks the counts up.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from lakestrata.llm.bpe import _byte_letters
 from lakestrata.llm.common import stored, text_slices, without_collector
@@ -43,6 +45,8 @@ _REMEMBERED = 200_000
 _STRETCH = re.compile(r" (\s*\S*(?:[^\S ]\s*\S*)*)")
 _BORDER = re.compile(r"(?<=\S) ")
 _LOOSE_SPACE = re.compile(r"\s ")
+#: How byte-level vocabularies split texts before they merge bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -128,55 +132,42 @@ class PairTable:
         return count, best
 
 
-class Aligner:
-    """Cuts stretches of text with both tokenizers and links their tokens.
-
-    Stretches are numbered as they come.  ``sizes`` has a row for each: tokens
-    of the first, of the second, groups, links, then ``n_best`` and
-    ``count_sum`` by ``table``.  ``broken`` tells those that a tokenizer does
-    not give back.  With a table ``groups`` shows the ids of each stretch,
-    without one ``links`` holds its pairs up to ``stops``.
-    """
+class Vocabularies:
+    """Both tokenizers and the bytes of their ids."""
 
-    def __init__(self, byte_spec: str, piece_model: bytes, table: PairTable | None = None):
-        self.first = Tokenizer.from_str(byte_spec)
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_proto=piece_model)
-        self.table = table
+    def __init__(self, byte_spec: str, piece_model: bytes):
         value = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        tokens = sorted((i, token) for token, i in self.first.get_vocab(False).items())
+        spec = json.loads(byte_spec)
+        special = {token["id"] for token in spec["added_tokens"]}
+        vocabulary = sorted((i, token) for token, i in spec["model"]["vocab"].items() if i not in special)
+        first_bytes = [bytes(value[c] for c in token) for _, token in vocabulary]
+        merged = [spec["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if [i for i, _ in vocabulary] != [*range(len(vocabulary))] or merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary do not follow its merges")
+        self.first = tiktoken.Encoding(
+            "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks={b: i for i, b in enumerate(first_bytes)}, special_tokens={}
+        )
+        self.second = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        #: The bytes of each id of both.
-        self.bytes = [
-            [bytes(value.get(c, 0) for c in token) for _, token in tokens],
-            [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
+        second_bytes = [
+            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        self.lengths = [np.array([*map(len, of)], np.int64) for of in self.bytes]
-        self.letters = [np.frombuffer(b"".join(of), np.uint8) for of in self.bytes]
-        #: The model adds a space to a text, but not to an empty one.
+        self.lengths = [np.array([*map(len, of)], np.int64) for of in (first_bytes, second_bytes)]
+        self.letters = [np.frombuffer(b"".join(of), np.uint8) for of in (first_bytes, second_bytes)]
+        #: The piece model adds a space to a text, but not to an empty one.
         self.space = [self.second.piece_to_id("▁")]
         #: Each id of both, with each sign that can follow it.
-        ids = [str(i) for of in self.bytes for i in range(len(of))]
-        self.shown = [i + sign for sign in ",|;" for i in ids] if table else []
+        ids = [str(i) for of in (first_bytes, second_bytes) for i in range(len(of))]
+        self.shown = [i + sign for sign in ",|;" for i in ids]
         self.shown_lengths = np.array([*map(len, self.shown)], np.int64)
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.sizes = np.zeros((0, 6), np.int64)
-        self.broken = np.zeros(0, bool)
-        self.groups: list[str] = []
-        self.links = np.zeros(0, np.int64)
-        self.stops = np.zeros(0, np.int64)
 
-    def _encode(self, stretches: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    def encode(self, stretches: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Whether both tokenizers give each stretch back, and the number of
         tokens and the ids of those where they do."""
         texts = [f" {s}" for s in stretches]
-        first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = [ids or self.space for ids in self.second.encode(stretches, num_threads=1)]
-        counts = [np.fromiter(map(len, of), np.int64, len(of)) for of in (first, second)]
-        ids = [np.fromiter(chain.from_iterable(of), np.int64, n.sum()) for of, n in zip((first, second), counts)]
+        tokens = [self.first.encode_ordinary(t) for t in texts], [ids or self.space for ids in self.second.encode(stretches, num_threads=1)]
+        counts = [np.fromiter(map(len, of), np.int64, len(of)) for of in tokens]
+        ids = [np.fromiter(chain.from_iterable(of), np.int64, n.sum()) for of, n in zip(tokens, counts)]
         data = [t.encode() for t in texts]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         good = np.ones(len(texts), bool)
@@ -191,15 +182,44 @@ class Aligner:
             good[good] = np.logical_and.reduceat(same, np.cumsum(sizes[good]) - sizes[good])
         return good, [n[good] for n in counts], [of[np.repeat(good, n)] for of, n in zip(ids, counts)]
 
+
+@lru_cache(maxsize=1)
+def _vocabularies(byte_spec: str, piece_model: bytes) -> Vocabularies:
+    return Vocabularies(byte_spec, piece_model)
+
+
+class Aligner:
+    """Cuts stretches of text with both tokenizers and links their tokens.
+
+    Stretches are numbered as they come.  ``sizes`` has a row for each: tokens
+    of the first, of the second, groups, links, then ``n_best`` and
+    ``count_sum`` by ``table``.  ``broken`` tells those that a tokenizer does
+    not give back.  With a table ``groups`` shows the ids of each stretch,
+    without one ``links`` holds its pairs up to ``stops``.
+    """
+
+    def __init__(self, byte_spec: str, piece_model: bytes, table: PairTable | None = None):
+        self.of = _vocabularies(byte_spec, piece_model)
+        self.table = table
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.sizes = np.zeros((0, 6), np.int64)
+        self.broken = np.zeros(0, bool)
+        self.groups: list[str] = []
+        self.links = np.zeros(0, np.int64)
+        self.stops = np.zeros(0, np.int64)
+
     @without_collector
     def learn(self, stretches: list[str]) -> None:
         """Align stretches that have no number yet."""
-        good, counts, ids = self._encode(stretches)
+        good, counts, ids = self.of.encode(stretches)
         sizes, groups, link_count = np.zeros((len(good), 6), np.int64), [""] * len(good), np.zeros(len(good), np.int64)
         linked = np.zeros(0, np.int64)
         if good.any():
             # all stretches in a row: where each token, link and group ends
-            ends = [np.cumsum(lengths[of]) for lengths, of in zip(self.lengths, ids)]
+            ends = [np.cumsum(lengths[of]) for lengths, of in zip(self.of.lengths, ids)]
             both = np.sort(np.concatenate(ends), kind="stable")
             links, shared = _distinct(both), both[1:][both[1:] == both[:-1]]
             linked = ids[0][np.searchsorted(ends[0], links)] * _SECOND + ids[1][np.searchsorted(ends[1], links)]
@@ -230,9 +250,9 @@ class Aligner:
         side = side[order]
         # a comma within a side, a bar between both, a semicolon behind a group
         sign = np.append(np.where(side[1:] == side[:-1], 0, np.where(side[:-1] % 2 == 0, 1, 2)), 2)
-        piece = np.concatenate([ids[0], ids[1] + len(self.bytes[0])])[order] + sign * (len(self.shown) // 3)
-        text = "".join([self.shown[i] for i in piece.tolist()])
-        ends = np.cumsum(self.shown_lengths[piece])[stops - 1].tolist()
+        piece = np.concatenate([ids[0], ids[1] + len(self.of.lengths[0])])[order] + sign * (len(self.of.shown) // 3)
+        text = "".join([self.of.shown[i] for i in piece.tolist()])
+        ends = np.cumsum(self.of.shown_lengths[piece])[stops - 1].tolist()
         return (text[a : b - 1] for a, b in zip([0, *ends], ends))
 
     def read(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
