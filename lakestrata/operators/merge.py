@@ -4,10 +4,11 @@ The table is a Parquet dataset laid out in buckets of the key: ranges of
 ``bucket_width`` consecutive keys for keys handed out in increasing order
 (new and late versions then touch few buckets), else hash buckets.  An
 upsert reads only the buckets its batch touches, keeps the newest version
-of each key among stored and incoming rows, and replaces just those buckets
-(dynamic partition overwrite).  The merged rows are checkpointed first, so
-the write never reads the files it replaces.  Replaying a batch, or
-re-running one that stopped half way, leaves the table unchanged.
+of each key among stored and incoming rows, and replaces just those buckets.
+The merged rows are stored beside the table first: should the driver stop
+while buckets are replaced, the next read or upsert completes them, so no row
+is lost even if its batch never comes again.  Replaying a batch leaves the
+table unchanged.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestrata.operators.versions import latest_versions
-from lakestrata.session import ensure_checkpoint_dir
-from lakestrata.sources.lake import overwrite_partitions, read_lake, write_lake
+from lakestrata.sources.lake import finish_replacement, read_lake, replace_partitions, write_lake
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -56,6 +56,7 @@ class CurrentStateTable:
 
     def stored(self) -> DataFrame:
         """The stored rows with their bucket column."""
+        finish_replacement(self.spark, self.path)
         return read_lake(self.spark, self.path, schema=self.stored_schema)
 
     def read(self) -> DataFrame:
@@ -65,7 +66,6 @@ class CurrentStateTable:
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch``: a row replaces the stored row of its key only when
         its version is greater."""
-        ensure_checkpoint_dir(self.spark)
         incoming = batch.select([f.name for f in self.schema.fields]).withColumn(
             BUCKET, self._bucket()
         )
@@ -74,7 +74,5 @@ class CurrentStateTable:
         # dynamic partition pruning reads only their folders.
         touched = F.broadcast(incoming.select(BUCKET).distinct())
         existing = self.stored().join(touched, BUCKET, "left_semi")
-        merged = latest_versions(
-            existing.unionByName(incoming), self.key, self.version
-        ).checkpoint(eager=True)
-        overwrite_partitions(merged, self.path, [BUCKET], rebalance=False)
+        merged = latest_versions(existing.unionByName(incoming), self.key, self.version)
+        replace_partitions(merged, self.path, [BUCKET])

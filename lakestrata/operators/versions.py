@@ -81,3 +81,15 @@ def unique_payments_by_rental(payment: DataFrame) -> DataFrame:
         .repartition("rental_id")
         .dropDuplicates(["rental_id", "payment_id"])
     )
+
+
+def unique_payments_of(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Unique payments of the given rentals only.
+
+    Payments of other rentals are left out by a semi-join with the rental ids.
+    Where Spark finds these small enough to broadcast, that happens before any
+    payment is shuffled; else payments are shuffled once, by ``rental_id``,
+    and the de-duplication and the later join with rentals stay within that
+    partitioning.
+    """
+    return payment.join(rental.select("rental_id"), "rental_id", "left_semi").dropDuplicates(["rental_id", "payment_id"])

@@ -20,12 +20,15 @@ from lakestrata.operators import profiles as R
 from lakestrata.operators import sketches as K
 from lakestrata.operators.contracts import TRANSACTION_INTAKE_CONTRACT, validate_contract
 from lakestrata.operators.versions import current_rentals, unique_payments
+from lakestrata.plans import demand as D
 from lakestrata.plans import medallion as M
 from lakestrata.plans import reports as Q
 from lakestrata.plans.compare import partition_diff
+from lakestrata.plans.erasure import erase_accounts
 from lakestrata.plans.funnel import layer_filter_funnel
 from lakestrata.plans.incremental import IncrementalBronze
 from lakestrata.plans.quarantine import run_quarantine
+from lakestrata.plans.refresh import LayerRefresh, take_monthly
 from lakestrata.schemas import AUDIT_COLUMNS, WAREHOUSE_NAMES
 from lakestrata.session import job_path, run_path, source_key
 from lakestrata.sources import catalog as CT
@@ -199,6 +202,21 @@ def store_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.store_daily_summary(t["rental"], t["inventory"], t["payment"])
 
 
+def film_peak_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies owned and most rentals out at once per store and film."""
+    return D.film_peak_demand(_t(spark, source_dir, "rental"), _t(spark, source_dir, "inventory"))
+
+
+def films_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten films most often rented by the same accounts, for each film."""
+    return D.films_rented_together(*(_t(spark, source_dir, t) for t in ("rental", "inventory", "film")))
+
+
+def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals per store and day expected for the two weeks after 2005-08-14."""
+    return D.store_demand_forecast(_t(spark, source_dir, "rental"), _t(spark, source_dir, "inventory"))
+
+
 def rental_return_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store and month: rentals returned on time, late, not at all, or without
     a due date."""
@@ -477,6 +495,24 @@ def bronze_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.read()
 
 
+def medallion_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold after rentals and payments came in month by month, each delivery
+    carried through all layers and the published table."""
+    database = default_database(spark, f"{source_dir.rstrip('/')}/monthly")
+    refresh = LayerRefresh(spark, job_path(spark, "refresh", source_key(source_dir)), database=database)
+    return take_monthly(refresh, read_tables(spark, source_dir))
+
+
+def erase_inactive_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze after the layered load and the erasure of inactive accounts from
+    all layers and the published table."""
+    paths = M.LayerPaths.under(job_path(spark, "erasure", source_key(source_dir)))
+    database = default_database(spark, f"{source_dir.rstrip('/')}/erasure")
+    M.run_medallion(spark, read_tables(spark, source_dir), paths, database=database)
+    inactive = _t(spark, source_dir, "customer_account").where(~F.col("activebool"))
+    return erase_accounts(spark, paths, inactive, database=database)
+
+
 def payments_of_june(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored range-query template bound to payment dates in June 2005."""
     _t(spark, source_dir, "payment").createOrReplaceTempView("payment")

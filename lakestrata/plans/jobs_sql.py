@@ -193,6 +193,16 @@ GOLD_TRANSACTIONS_SQL = (
     + _GOLD_KEEP
 )
 
+MEDALLION_INCREMENTAL_REFRESH_SQL = GOLD_TRANSACTIONS_SQL.replace(_WITH_EXTRACT, _WITH_ALL_EXTRACT)
+
+_PERSONAL = ("first_name", "last_name", "email", "address", "address2", "postal_code", "phone")
+ERASE_INACTIVE_ACCOUNTS_SQL = (
+    f"WITH erased AS (SELECT customer_id AS erased_id FROM customer_account WHERE NOT activebool),\nbronze AS ({BRONZE_TRANSACTIONS_SQL})\n"
+    "SELECT * EXCLUDE (erased_id) REPLACE ("
+    + ", ".join(f"CASE WHEN erased_id IS NULL THEN {c} END AS {c}" for c in _PERSONAL)
+    + ")\nFROM bronze LEFT JOIN erased ON customer_id = erased_id"
+)
+
 _PREVIOUS_WINDOW = (
     "rental_date BETWEEN TIMESTAMP '2005-05-09 00:00:00' AND TIMESTAMP '2005-08-17 00:00:00'"
 )
@@ -519,6 +529,31 @@ FROM d"""
 
 # ------------------------------------------------------- column rewrites --
 
+FILM_PEAK_DEMAND_SQL = f"""WITH {_CURRENT},
+held AS (SELECT i.store_id, i.film_id, r.rental_date AS since, r.return_date AS until
+         FROM current_rental r JOIN inventory i USING (inventory_id)
+         WHERE r.return_date IS NULL OR r.return_date > r.rental_date),
+load AS (SELECT store_id, film_id, moment, sum(sum(change)) OVER (PARTITION BY store_id, film_id ORDER BY moment) AS held
+         FROM (SELECT store_id, film_id, since AS moment, 1 AS change FROM held
+               UNION ALL SELECT store_id, film_id, until, -1 FROM held WHERE until IS NOT NULL)
+         GROUP BY 1, 2, 3),
+peak AS (SELECT store_id, film_id, held AS peak_out, moment AS peak_at FROM load
+         QUALIFY row_number() OVER (PARTITION BY store_id, film_id ORDER BY held DESC, moment) = 1)
+SELECT store_id, film_id, c.copies, CAST(coalesce(peak_out, 0) AS BIGINT) AS peak_out, peak_at
+FROM (SELECT store_id, film_id, count(*) AS copies FROM inventory GROUP BY 1, 2) c LEFT JOIN peak USING (store_id, film_id)"""
+
+FILMS_RENTED_TOGETHER_SQL = f"""WITH {_CURRENT},
+rented AS (SELECT DISTINCT r.customer_id, i.film_id
+           FROM current_rental r JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)),
+sizes AS (SELECT film_id, count(*) AS n FROM rented GROUP BY 1),
+pairs AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS shared_accounts
+          FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2),
+scored AS (SELECT p.*, shared_accounts / (s.n + o.n - shared_accounts) AS similarity
+           FROM pairs p JOIN sizes s USING (film_id) JOIN sizes o ON o.film_id = other_film_id)
+SELECT film_id, CAST(row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_film_id) AS INTEGER) AS rank,
+       other_film_id, shared_accounts, similarity
+FROM scored QUALIFY rank <= 10"""
+
 PAYMENTS_WITH_REPORT_DATE_SQL = "SELECT *, '2005-08-24' AS report_date FROM payment"
 
 ADDRESSES_BLANK_TO_NULL_SQL = """SELECT address_id, NULLIF(address, '') AS address,
@@ -663,6 +698,11 @@ log AS (
   )
 )"""
 
+EXPIRABLE_SNAPSHOTS_SQL = f"""WITH {_NEWEST}
+SELECT table_uuid, snapshot_id, make_timestamp(ts * 1000) AS committed_at, manifest_list
+FROM snaps JOIN newest USING (table_uuid)
+WHERE ts < updated_ms - 5 * 86400000 AND snapshot_id <> current_id"""
+
 TABLE_METADATA_SCAN_SQL = f"""WITH {_DOCS}
 SELECT file_path,
        json_extract_string(j, '$."table-uuid"') AS table_uuid,

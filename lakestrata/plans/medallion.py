@@ -51,9 +51,10 @@ from lakestrata.operators.versions import (
     current_rentals,
     latest_versions_where,
     unique_payments_by_rental,
+    unique_payments_of,
 )
 from lakestrata.schemas import AUDIT_COLUMNS, BRONZE, GOLD, SILVER, WAREHOUSE_NAMES
-from lakestrata.sources.jdbc import write_jdbc
+from lakestrata.sources.jdbc import read_rental_extract, write_jdbc
 from lakestrata.sources.lake import append_lake, read_lake, write_lake
 
 DEFAULT_AS_OF = dt.date(2005, 8, 24)
@@ -119,17 +120,15 @@ def extract_frame(
     """
     if lookback_days is None:
         rentals = current_rentals(tables["rental"])
+        payments = unique_payments_by_rental(tables["payment"])
     else:
         date_type = tables["rental"].schema["rental_date"].dataType
-        rentals = latest_versions_where(
-            tables["rental"],
-            "rental_id",
-            "last_update",
-            in_lookback_window("rental_date", date_type, as_of, lookback_days),
-        )
+        in_window = in_lookback_window("rental_date", date_type, as_of, lookback_days)
+        rentals = latest_versions_where(tables["rental"], "rental_id", "last_update", in_window)
+        payments = unique_payments_of(tables["payment"], tables["rental"].where(in_window))
     return denormalize_rentals(
         rentals,
-        unique_payments_by_rental(tables["payment"]),
+        payments,
         customer_geography(tables["customer_account"], tables["address"], tables["city"]),
         copy_catalog(
             tables["inventory"], tables["film"], tables["film_category"], tables["category"]
@@ -263,6 +262,28 @@ def run_bronze(
     return read_layer(spark, paths.bronze, BRONZE)
 
 
+def run_bronze_from_database(
+    spark: SparkSession,
+    url: str,
+    paths: LayerPaths,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    num_partitions: int = 5,
+    whole_last_day: bool = False,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace bronze with the extract that the operational database joins,
+    read in ``num_partitions`` parallel ranges of the rental date.
+
+    The ranges only divide the read: every row of the window arrives once.
+    """
+    extract = read_rental_extract(
+        spark, url, as_of, lookback_days, options, num_partitions=num_partitions, whole_last_day=whole_last_day
+    )
+    write_layer(derive_partition_date(extract), paths.bronze, "partition_date", rebalance=True)
+    return read_layer(spark, paths.bronze, BRONZE)
+
+
 def run_silver(
     spark: SparkSession,
     paths: LayerPaths,

@@ -6,12 +6,18 @@ out in ``column=value`` partition folders.  Writers default to gzip Parquet.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_WRITE_OPTIONS = {"compression": "gzip"}
+MAX_RECORDS_PER_FILE = 1_000_000
+#: Half of a full file's room is left, so that uneven shares still fit one.
+_RECORDS_PER_SHARE = 3 * MAX_RECORDS_PER_FILE // 4
+_PENDING = T.StructType([T.StructField("partition_by", T.ArrayType(T.StringType()))])
 
 
 def read_lake(
@@ -107,6 +113,90 @@ def overwrite_partitions(
     )
 
 
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """``overwrite_partitions`` that loses no row if the driver stops midway,
+    for ``df`` that is read from the dataset itself.
+
+    The rows are stored beside the dataset first and marked as complete, then
+    written into it.  After a stop in between, ``finish_replacement`` repeats
+    the second step; every job that replaces or reads partitions this way
+    calls it before it reads.  ``arrange`` distributes the stored rows over
+    files.
+    """
+    spark = df.sparkSession
+    write_lake(df, f"{path}.staged", options={"compression": "zstd"})
+    write_lake(spark.createDataFrame([(list(partition_by),)], _PENDING), f"{path}.pending")
+    finish_replacement(spark, path, arrange)
+
+
+def finish_replacement(
+    spark: SparkSession, path: str, arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Write stored partitions that a stopped ``replace_partitions`` left
+    beside the dataset into it; does nothing if there are none."""
+    try:
+        pending = read_lake(spark, f"{path}.pending", schema=_PENDING).first()
+    except AnalysisException:
+        return
+    if pending is None:
+        return
+    staged = read_lake(spark, f"{path}.staged")
+    overwrite_partitions(
+        arrange(staged) if arrange else staged,
+        path,
+        pending.partition_by,
+        options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)},
+        rebalance=arrange is None,
+    )
+    write_lake(spark.createDataFrame([], _PENDING), f"{path}.pending")
+    # the copy is of no use any more, and might outlive rows that are erased later
+    write_lake(spark.createDataFrame([], staged.schema), f"{path}.staged")
+
+
+def partition_files(spark: SparkSession, path: str, partition_column: str, schema: T.StructType) -> DataFrame:
+    """Rows and data files of each partition of a dataset."""
+    rows = read_lake(spark, path, schema=schema).select(partition_column, F.col("_metadata.file_path").alias("file"))
+    per_file = rows.groupBy(partition_column, "file").agg(F.count("*").alias("records"))
+    return per_file.groupBy(partition_column).agg(F.sum("records").alias("records"), F.count("*").alias("files"))
+
+
+def compact_files(spark: SparkSession, path: str, partition_column: str, schema: T.StructType) -> DataFrame:
+    """Merge the small files of each partition of a dataset in place.
+
+    Afterwards a partition has about one file for every 750,000 rows and none
+    with more than 1,000,000; partitions that are so already are left alone.
+    The rows stay as they were, also if the driver stops midway and the job is
+    run again.  Returns per partition its ``records`` and the number of files
+    before and after.
+    """
+    finish_replacement(spark, path)
+    before = partition_files(spark, path, partition_column, schema).toDF(partition_column, "records", "files_before")
+    # one row per partition: kept by the driver, as Spark keeps the list of partitions
+    before = spark.createDataFrame(before.collect(), before.schema)
+    shares = F.ceil(F.col("records") / _RECORDS_PER_SHARE)
+    scattered = before.where(F.col("files_before") > shares).select(F.col(partition_column).alias("_partition"), shares.alias("_shares"))
+    if not scattered.isEmpty():
+        in_scattered = F.col(partition_column).eqNullSafe(F.col("_partition"))
+        names = [f.name for f in schema]
+
+        def arrange(rows: DataFrame) -> DataFrame:
+            share = F.pmod(F.xxhash64(*names), F.col("_shares"))
+            joined = rows.join(F.broadcast(scattered), in_scattered)
+            return joined.repartition(F.col(partition_column), share).select(names)
+
+        rows = read_lake(spark, path, schema=schema).select(names)
+        replace_partitions(rows.join(F.broadcast(scattered), in_scattered, "left_semi"), path, [partition_column], arrange=arrange)
+    after = partition_files(spark, path, partition_column, schema).toDF("_partition", "_records", "files_after")
+    return before.join(F.broadcast(after), F.col(partition_column).eqNullSafe(F.col("_partition"))).select(
+        partition_column, "records", "files_before", "files_after"
+    )
+
+
 def land_csv(
     spark: SparkSession,
     source: str,

@@ -54,6 +54,19 @@ def test_current_rentals_use_partial_limit(spark, sf_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_payments_are_limited_to_the_window_before_they_are_shuffled(spark, sf_dir):
+    lines = plan_of(M.extract_frame(read_tables(spark, sf_dir)), "simple").splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "payment_id" in line)
+    above, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    semi = next(i for i, line in enumerate(above) if "LeftSemi" in line)
+    assert not any("Exchange" in line for line in above[:semi]) and any("Exchange" in line for line in above[semi:])
+
+
 def test_hot_account_is_split_without_broadcast(spark):
     """With broadcasts off, the shuffle join on the account key meets the
     hot account (a tenth of all rentals) and adaptive execution splits it."""

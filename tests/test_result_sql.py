@@ -38,6 +38,8 @@ CASES = {
     "inventory_utilization": S.INVENTORY_UTILIZATION_SQL,
     "payment_reconciliation": S.PAYMENT_RECONCILIATION_SQL,
     "store_daily_summary": S.STORE_DAILY_SUMMARY_SQL,
+    "film_peak_demand": S.FILM_PEAK_DEMAND_SQL,
+    "films_rented_together": S.FILMS_RENTED_TOGETHER_SQL,
     "rental_return_punctuality": S.RENTAL_RETURN_PUNCTUALITY_SQL,
     "staff_monthly_performance": S.STAFF_MONTHLY_PERFORMANCE_SQL,
     "customer_churn_flags": S.CUSTOMER_CHURN_FLAGS_SQL,
