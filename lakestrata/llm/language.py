@@ -53,14 +53,17 @@ def _read(p: Params, codes: np.ndarray, traces: tuple | None = None) -> tuple[np
     return scores / scores.sum(2, keepdims=True), h, present
 
 
-def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 250, batch: int = 512) -> LanguageModel:
-    """Fit the network to labelled texts."""
+def train(
+    texts: list[str], labels: list[str], words_of_text: int = 100, width: int = 16, steps: int = 250, batch: int = 512
+) -> LanguageModel:
+    """Fit the network to at most ``words_of_text`` words, drawn at random,
+    of each labelled text."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(7)
     codes, target = [], []
     for text, label in zip(texts, labels):
         words = [w for w in text.lower().split() if _LETTER.search(w)]
-        rows, _ = _parts([words[i] for i in rng.permutation(len(words))[:100]])
+        rows, _ = _parts([words[i] for i in rng.permutation(len(words))[:words_of_text]])
         codes.append(rows)
         target.append(np.full(len(rows), languages.index(label)))
     codes, target = np.concatenate(codes), np.concatenate(target)
@@ -86,14 +89,15 @@ def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 250
 
 
 def learn_languages(
-    docs: DataFrame, learn: Column, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, learn: Column, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+    words_of_text: int = 100,
 ) -> LanguageModel:
     """Train on at most ``sample`` of the rows that ``learn`` selects and that
-    have a text and a language.  Languages outside the sample aren't learned;
+    have a text and a language, and on ``words_of_text`` words of each.  Languages outside the sample aren't learned;
     without any row the model knows none."""
     usable = docs.where(learn & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows_with_ids(usable, drawn_ids(usable, sample, id_col), [text_col, lang_col], id_col)
-    return train([r[0] for r in rows], [r[1] for r in rows]) if rows else LanguageModel([], {})
+    return train([r[0] for r in rows], [r[1] for r in rows], words_of_text) if rows else LanguageModel([], {})
 
 
 def pooled(model: LanguageModel, texts: list[str]) -> np.ndarray:

@@ -23,8 +23,10 @@ SHARD, LARGEST_SHARD = 1000, 4000
 CENTRE_SAMPLE, MOST_CENTRES = 20_000, 4096
 #: Links that pruning keeps, its slack, and the width of the search.
 DEGREE, ALPHA, BEAM = 16, 1.2, 32
-#: Vectors whose neighbours the audit searches by brute force.
-AUDITED = 200
+#: The audit searches the neighbours of one vector in ``AUDITED_SHARE`` by
+#: brute force, but of at least ``LEAST_AUDITED`` if there are so many, and
+#: holds ``AUDIT_BLOCK`` of them at a time.
+AUDITED_SHARE, LEAST_AUDITED, AUDIT_BLOCK = 100, 200, 4096
 RECALL = 0.9
 
 
@@ -76,10 +78,10 @@ def build_graph(ids: np.ndarray, x: np.ndarray) -> list[list[int]]:
     return [[int(ids[k]) for k in sorted(found)] for found in links]
 
 
-def range_search(query: np.ndarray, x: np.ndarray, links: list[np.ndarray], start: int, least: float) -> np.ndarray:
+def range_search(query: np.ndarray, x: np.ndarray, links: list[np.ndarray], start: int, least: float, beam: int) -> np.ndarray:
     """All vectors that a greedy walk finds with a cosine of ``least`` or more.
 
-    The walk keeps the ``BEAM`` best places; once it stands still, it expands
+    The walk keeps the ``beam`` best places; once it stands still, it expands
     every place within the range, however many there are.
     """
     seen = np.zeros(len(x), bool)
@@ -89,7 +91,7 @@ def range_search(query: np.ndarray, x: np.ndarray, links: list[np.ndarray], star
     while True:
         order = np.argsort(-scores, kind="stable")
         places, scores, done = places[order], scores[order], done[order]
-        open_ = np.flatnonzero(~done & ((np.arange(len(places)) < BEAM) | (scores >= least)))
+        open_ = np.flatnonzero(~done & ((np.arange(len(places)) < beam) | (scores >= least)))
         if not len(open_):
             return places[scores >= least]
         take = open_[: 4 if scores[open_[0]] < least else None]
@@ -106,7 +108,7 @@ def _build(group: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "links": pa.array(build_graph(ids, _matrix(group.column("vector"))), pa.list_(pa.int64()))})
 
 
-def _search(least: float):
+def _search(least: float, beam: int):
     def run(members: pa.Table, queries: pa.Table) -> pa.Table:
         out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
         if not members.num_rows or not queries.num_rows:
@@ -124,7 +126,7 @@ def _search(least: float):
         medoid = int((x @ x.mean(0)).argmax())
         pairs = []
         for query, vector in zip(queries.column("id").to_numpy(), _matrix(queries.column("vector"))):
-            hits = range_search(vector, x, links, medoid, least)
+            hits = range_search(vector, x, links, medoid, least, beam)
             hits = hits[ids[hits] != query]
             pairs.append(np.stack((np.full(len(hits), query), ids[hits]), 1))
         a, b = np.concatenate(pairs).T
@@ -133,7 +135,7 @@ def _search(least: float):
     return run
 
 
-def near_pairs(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def near_pairs(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float, beam: int = BEAM) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct unit vectors (``id``, ``vector``) whose
     cosine is ``least`` or more, both ways round, as far as the search finds
     them."""
@@ -161,30 +163,54 @@ def near_pairs(vectors: DataFrame, centres: np.ndarray, overlap: int, least: flo
         index.select("cell", "part", "block", "id", "vector", "links")
         .groupBy("cell", "part", "block")
         .cogroup(queries.groupBy("cell", "part", "block"))
-        .applyInArrow(_search(least), "a long, b long")
+        .applyInArrow(_search(least, beam), "a long, b long")
     )
     return found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def audit_recall(vectors: DataFrame, pairs: DataFrame, least: float) -> float:
-    """The share of the true pairs of some vectors that ``pairs`` has."""
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDITED).toArrow()
-    ids = drawn.column("id").to_numpy()
-    if not len(ids):
-        return 1.0
-    shared = vectors.sparkSession.sparkContext.broadcast((ids, _matrix(drawn.column("vector"))))
-
-    def exact(batches):
-        for batch in batches:
-            if batch.num_rows:
-                some, x = shared.value
-                row, column = np.nonzero(x @ _matrix(batch.column(1)).T >= least)
-                a, b = some[row], batch.column(0).to_numpy()[column]
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
-
-    true = vectors.mapInArrow(exact, "a long, b long")
-    hits = true.join(pairs.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count("found"), F.count("*")).first()
-    return hits[0] / hits[1] if hits[1] else 1.0
+def audit_recall(vectors: DataFrame, total: int, pairs: DataFrame, least: float) -> float:
+    """The share of the true pairs of some of the ``total`` vectors that
+    ``pairs`` has."""
+    share = max(1, min(AUDITED_SHARE, total // LEAST_AUDITED))
+    blocks = -(-total // (share * AUDIT_BLOCK))
+    draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(share * blocks))
+    hits = pairs_there = 0
+    for block in range(blocks):
+        drawn = vectors.where(draw == share * block).toArrow()
+        ids = drawn.column("id").to_numpy()
+        if not len(ids):
+            continue
+        shared = vectors.sparkSession.sparkContext.broadcast((ids, _matrix(drawn.column("vector"))))
+
+        def exact(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    some, x = shared.value
+                    row, column = np.nonzero(x @ _matrix(batch.column(1)).T >= least)
+                    a, b = some[row], batch.column(0).to_numpy()[column]
+                    yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+        true = vectors.mapInArrow(exact, "a long, b long")
+        found = true.join(pairs.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count("found"), F.count("*")).first()
+        hits, pairs_there = hits + found[0], pairs_there + found[1]
+    return hits / pairs_there if pairs_there else 1.0
+
+
+def audited_pairs(vectors: DataFrame, least: float, overlap: int) -> DataFrame:
+    """``near_pairs`` of vectors of one length, searched wider until an audit
+    finds at least 90 % of the true pairs: first with more shards for each
+    vector, then with longer walks."""
+    total = vectors.count()
+    drawn = vectors.orderBy(F.xxhash64("id")).limit(CENTRE_SAMPLE).toArrow()
+    count = min(MOST_CENTRES, max(1, total // SHARD), drawn.num_rows)
+    centres = centres_of(_matrix(drawn.column("vector")), count)
+    beam = BEAM
+    while beam <= 4 * LARGEST_SHARD:
+        pairs = stored(near_pairs(vectors, centres, min(overlap, count), least, beam))
+        if audit_recall(vectors, total, pairs, least) >= RECALL:
+            return pairs
+        overlap, beam = (overlap * 2, beam) if overlap < count else (overlap, beam * 4)
+    raise RuntimeError("the graph search misses too many neighbours")
 
 
 def group_near_vectors(
@@ -195,33 +221,28 @@ def group_near_vectors(
     Returns for each input row the id, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id that links reach) and
     ``kept`` (whether that is its own).  Vectors that are null, empty, zero or
-    hold a null or non-finite component link with nothing, and neither do
-    those of another length than most.  Copies are searched once and counted
+    hold a null or non-finite component link with nothing, and only vectors of
+    one length link with each other.  Copies are searched once and counted
     as often as they occur; repeated rows are copies.  Rows with a null id are
     linked but never name a component.  Other columns are ignored.
 
-    If the audit finds fewer than 90 % of the true pairs, the search runs
-    again with twice the overlap, at last with every vector in every shard.
+    Each search is audited and runs again, wider, if it found fewer than 90 %
+    of the true pairs.
     """
+    spark = table.sparkSession
     table = table.select(F.col(id_col).alias("vec"), F.col(vector_col).cast("array<double>").alias("x"))
     square = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)
     usable = F.coalesce(F.size("x") > 0, F.lit(False)) & F.coalesce((square > 0) & (square < float("inf")), F.lit(False))
-    length = table.where(usable).groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable &= F.size("x") == (length[0] if length else 0)
     table = table.withColumn("x", F.when(usable, F.transform("x", lambda v: v / F.sqrt(square))))
     # a copy's number is that of its vector, whatever ids it has
     distinct = table.where("x IS NOT NULL").groupBy("x").agg(F.min("vec").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumn("id", F.xxhash64("x")))
     vectors = distinct.select("id", F.col("x").alias("vector"))
-    total = vectors.count()
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(CENTRE_SAMPLE).toArrow()
-    count = min(MOST_CENTRES, max(1, total // SHARD), max(1, drawn.num_rows))
-    centres = centres_of(_matrix(drawn.column("vector")), count) if total else np.zeros((1, 1))
-    while True:
-        pairs = stored(near_pairs(vectors, centres, min(overlap, count), least))
-        if overlap >= count or audit_recall(vectors, pairs, least) >= RECALL:
-            break
-        overlap *= 2
+    # a vector that is alone with its length has no pairs
+    lengths = vectors.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    pairs = spark.createDataFrame([], "a long, b long")
+    for row in lengths:
+        pairs = pairs.unionByName(audited_pairs(vectors.where(F.size("vector") == row.n), least, overlap))
     linked = (
         pairs.join(distinct.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("links"))
     )

@@ -9,6 +9,7 @@ import pytest
 
 from lakestrata.llm.components import connected_components
 from lakestrata.llm.simhash import fingerprint, group_near_duplicates, link_fingerprints
+from lakestrata.llm import vectors
 from lakestrata.llm.vectors import group_near_vectors
 from tests.llm.conftest import ODD
 
@@ -76,3 +77,23 @@ def test_vectors(spark, size):
         assert found == odd_links
     else:
         assert found == sorted(want + odd_links)
+
+
+def test_vectors_of_several_shards_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 150)
+    monkeypatch.setattr(vectors, "LARGEST_SHARD", 250)
+    rng = np.random.default_rng(7)
+    long = np.repeat(rng.standard_normal((60, 16)), 20, 0) + 0.2 * rng.standard_normal((1200, 16))
+    short = np.repeat(rng.standard_normal((20, 3)), 5, 0)
+    rows = [(i, v.tolist()) for i, v in enumerate([*long, *short])]
+    found = {r.vec_id: r for r in group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    links, true = 0, 0
+    for x, first in ((long, 0), (short, len(long))):
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        exact = (unit @ unit.T >= 0.9).sum(1) - 1
+        got = np.array([found[first + i].n_links for i in range(len(x))])
+        assert (got <= exact).all() and exact.sum() > 0
+        links, true = links + got.sum(), true + exact.sum()
+        if x is short:
+            assert (got == exact).all()
+    assert links >= 0.9 * true and len(found) == len(rows)
