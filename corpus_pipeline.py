@@ -22,9 +22,14 @@ from lakestrata.llm.simhash import group_near_duplicates
 LEAST_LANGUAGE_SCORE = 0.35
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with ``_key``, which also tells rows without an id apart."""
-    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a key that also tells rows without an id apart and puts
+    them last, and the name of its column, which no other column has."""
+    name = "_key"
+    while name in docs.columns:
+        name += "_"
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text").alias("hash"))
+    return docs.withColumn(name, key), name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,30 +41,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the near duplicate with the smallest id of each group."""
-    keyed = _keyed(docs)
-    groups = group_near_duplicates(keyed, shingle_words=3, radius=2, id_col="_key")
-    kept = groups.where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    """Keep the near duplicate with the smallest id of each group.
+
+    A row without an id stays only if its whole group has none.  Of repeated
+    rows one stays.  Null and empty texts are duplicates of each other.
+    """
+    keyed, key = _keyed(docs)
+    groups = group_near_duplicates(keyed, shingle_words=3, radius=2, id_col=key)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also an edited one."""
-    keyed = _keyed(docs)
-    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
-    return keyed.join(found.select("_key").distinct(), "_key", "left_anti").drop("_key")
+    """Drop documents that hold a benchmark item, also an edited one.
+
+    Repeated rows stay or go together; null and empty texts hold no item.
+    """
+    keyed, key = _keyed(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
+    return keyed.join(found.select(key).distinct(), key, "left_anti").drop(key)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in the place of every secret; no document goes."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    cleaned = redact_secrets(rows, id_col="row").select("row.*", F.col("redacted").alias("_text"))
-    columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return cleaned.withColumns(columns).select(docs.columns)
+    """Put a mark in the place of every secret; no document goes.  A null text
+    becomes an empty one."""
+    cleaned = redact_secrets(docs.select(F.struct("*").alias("row"), "text"), id_col="row")
+    new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return cleaned.select([new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and the text decoded from them."""
+    """The token ids of each document, and the text decoded from them; none
+    and "" for a null or empty text.  Repeated rows are encoded each."""
     return encode_and_decode(docs, tokenizer_path())
 
 
