@@ -3,7 +3,8 @@
     spark-submit --py-files lakestrata.zip -m lakestrata medallion \\
         --source /data/rentals --layers /lake/rentals --as-of 2005-08-24
 
-``--source`` is the folder of source tables, ``--layers`` the folder under
+``--source`` is the folder of source tables, or a JDBC URL from which bronze
+is read in parallel ranges of the rental date.  ``--layers`` is the folder under
 which bronze, silver and gold are stored.  The gold table is published to
 ``--jdbc-url`` when given.  Stages run in order and the first failure stops
 the run with a non-zero exit status.
@@ -27,7 +28,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     """The command's stage and options."""
     parser = argparse.ArgumentParser(prog="lakestrata", description=__doc__.splitlines()[0])
     parser.add_argument("stage", choices=STAGES)
-    parser.add_argument("--source", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet, or a JDBC URL")
+    parser.add_argument("--read-partitions", type=int, default=5, help="parallel reads from a JDBC source")
+    parser.add_argument("--whole-last-day", action="store_true", help="take in all of the as-of day from a JDBC source")
     parser.add_argument("--layers", required=True, help="folder for bronze, silver and gold")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=M.DEFAULT_AS_OF)
     parser.add_argument("--lookback-days", type=int, default=M.DEFAULT_LOOKBACK_DAYS)
@@ -47,9 +50,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.stage == "incremental":
         IncrementalBronze(spark, args.layers).run(read_tables(spark, args.source))
         return 0
-    tables = read_tables(spark, args.source)
     if args.stage in ("medallion", "bronze"):
-        M.run_bronze(spark, tables, paths, args.as_of, args.lookback_days)
+        if args.source.startswith("jdbc:"):
+            M.run_bronze_from_database(
+                spark, args.source, paths, args.as_of, args.lookback_days, args.read_partitions, args.whole_last_day
+            )
+        else:
+            M.run_bronze(spark, read_tables(spark, args.source), paths, args.as_of, args.lookback_days)
     if args.stage in ("medallion", "silver"):
         M.run_silver(spark, paths, args.as_of, args.cutoff_year)
     if args.stage in ("medallion", "gold"):
