@@ -2,8 +2,8 @@
 
 A window slides over every long string of a character class.  Its Shannon
 entropy follows from the counts of its characters, of which each step changes
-two.  Windows above the class's limit are secrets unless they overlap a match
-of the allow-list; the parts of a path are then judged one by one.
+two.  Windows above the class's limit are secrets.  Matches of the allow-list
+are cut out first, and what remains beside them is judged by itself.
 """
 
 from __future__ import annotations
@@ -45,18 +45,22 @@ class CharacterClass:
 #: 3.9; 24 random letters and digits have about 4.3.
 CLASSES = (CharacterClass("[0-9A-Fa-f]", 24, 3.0), CharacterClass("[A-Za-z0-9+/_-]", 24, 4.0))
 #: Random-looking strings that are no secrets: alphabets and digit rows,
-#: identifiers with the dashes of a UUID, content digests and links.  Links are
-#: told by parts in lower case, as random strings hold slashes too.
+#: identifiers with the dashes of a UUID, marks of samples, links, and words
+#: joined by hyphens, slashes or capitals.  Links and words are told by runs of
+#: small letters, which random strings hardly have several of in a row.
 ALLOWED = (
     r"(?i)abcdefgh|0123456789",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-    r"(?i)example|placeholder|x{8}",
+    r"(?i)example|placeholder|x{8,}",
     r"^//|(?:/[a-z]+){2,}/",
+    r"(?:[A-Z_/-][a-z]{3,}+){3,}+|(?:[A-Z_/-][a-z]{2,}+){5,}+",
 )
+#: Characters that must remain beside an allowed string that no ``-``, ``_`` or
+#: ``/`` sets off: sample keys in manuals hold such a string among random ones.
+LEAST_REST = 32
 #: Every string of a class lies in a run of these characters.
 _RUN = bytes(ord("x") if chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_-") else ord(" ") for b in range(256))
 _LONG_RUN = re.compile(rb"x{24,}")
-_PATH_PART = re.compile(r"[^/]+")
 
 
 def allow_list(allowed: Sequence[str]) -> re.Pattern | None:
@@ -93,19 +97,33 @@ def entropy_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
-def _random_spans(
-    string: str, start: int, end: int, kind: CharacterClass, excused: list[tuple[int, int]]
-) -> Iterator[tuple[int, int]]:
-    """Entropy spans of a part of ``string`` that overlap none of the
-    ``excused`` places; of others, those within one part of a path."""
-    for a, b in entropy_spans(string[start:end], kind.window, kind.bits):
-        a, b = start + a, start + b
-        after = bisect_right(excused, a, key=lambda place: place[1])
-        if after == len(excused) or excused[after][0] >= b:
-            yield a, b
-        elif "/" in string[a:b]:
-            for part in _PATH_PART.finditer(string, a, b):
-                yield from _random_spans(string, *part.span(), kind, excused)
+def _judged_parts(string: str, start: int, end: int, excused: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What remains of a part of ``string`` without the ``excused`` places, but
+    for short rests that belong to an excused string."""
+
+    def set_off(at: int) -> bool:
+        return any(c in "-_/" for c in string[at - 1 : at + 1])
+
+    at, cut = start, False
+    k = bisect_right(excused, start, key=lambda place: place[1])
+    while at < end:
+        more = k < len(excused) and excused[k][0] < end
+        stop = excused[k][0] if more else end
+        if stop - at >= LEAST_REST or stop > at and (not cut or set_off(at)) and (not more or set_off(stop)):
+            yield at, stop
+        if not more:
+            return
+        at, cut, k = excused[k][1], True, k + 1
+
+
+def _without_inner(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """All but the entropy spans that lie within another secret."""
+    kept, reached = [], -1
+    for kind, start, end in sorted(found, key=lambda s: (s[1], -s[2], KINDS.index(s[0]))):
+        if kind != "entropy" or end > reached:
+            kept.append((kind, start, end))
+        reached = max(reached, end)
+    return kept
 
 
 def find_secrets(
@@ -113,7 +131,7 @@ def find_secrets(
 ) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive) of every secret, by start and kind.
 
-    Entropy spans that lie within a secret of a known form are left out.
+    Entropy spans that lie within another secret are left out.
     """
     found: list[tuple[str, int, int]] = []
     lower = text.lower()
@@ -133,12 +151,11 @@ def find_secrets(
             ]
             excused = [m.span() for m in allowed.finditer(string)] if allowed else []
             for kind in classes:
-                for part in re.finditer(kind.characters + "+", string):
-                    for a, b in _random_spans(string, *part.span(), kind, excused):
-                        a, b = start + a, start + b
-                        if not any(x <= a and b <= y for _, x, y in found):
-                            found.append(("entropy", a, b))
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+                for part in re.finditer(f"{kind.characters}{{{kind.window},}}", string):
+                    for a, b in _judged_parts(string, *part.span(), excused):
+                        spans = entropy_spans(string[a:b], kind.window, kind.bits)
+                        found += [("entropy", start + a + x, start + a + y) for x, y in spans]
+    return sorted(_without_inner(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def scan_secrets(

@@ -21,27 +21,29 @@ from lakestrata.llm.common import map_texts
 
 @dataclass(frozen=True)
 class Notice:
-    """Words of a license notice (lower case, one space between them) and the
-    edits at which it still counts."""
+    """Words of a license notice (lower case, one space between them), the
+    edits at which it still counts, and the letters that it must begin with
+    all the same."""
 
     label: str
     words: str
     edits: int = 0
+    begins: str = ""
 
 
 #: Short notices that name a license.
 PHRASES = (
-    Notice("gpl", "gnu general public license", 3),
+    Notice("gpl", "gnu general public license", 3, "gnu"),
     Notice("apache", "apache license", 1),
     Notice("cc-by", "cc by"),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, "mit"),
 )
 #: Further notices and the opening words of license texts.
 NOTICES = PHRASES + (
-    Notice("agpl", "gnu affero general public license", 3),
-    Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("agpl", "gnu affero general public license", 3, "gnu"),
+    Notice("lgpl", "gnu lesser general public license", 3, "gnu"),
     Notice("mpl", "mozilla public license", 2),
-    Notice("bsd", "bsd 3 clause license", 2),
+    Notice("bsd", "bsd 3 clause license", 2, "bsd"),
     Notice("bsd", "redistribution and use in source and binary forms", 5),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("cc-by-nc", "cc by nc"),
@@ -72,7 +74,8 @@ class NoticeSearch:
     def __init__(self, notices: Sequence[Notice]):
         self.notices = notices
         self.patterns = [
-            regex.compile(f"(?b)(?<= )(?:{regex.escape(n.words, special_only=True)}){{e<={n.edits}}}(?= )") for n in notices
+            regex.compile(f"(?e)(?<= ){n.begins}(?:{regex.escape(n.words[len(n.begins):], special_only=True)}){{e<={n.edits}}}(?= )")
+            for n in notices
         ]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, notice in enumerate(notices):
@@ -99,15 +102,16 @@ class NoticeSearch:
             edits = self.notices[k].edits
             words = f" {self.notices[k].words} "
             for start, end in _merged(places):
-                exact = []
-                at = max(0, start)
-                while (at := text.find(words, at, end)) >= 0:
-                    exact.append((k, at + 1, at + len(words) - 1, 0))
-                    at += 1
-                found += exact
-                for m in self.patterns[k].finditer(text, max(0, start), min(end, len(text))) if edits else ():
-                    if not any(a < m.end() and m.start() < b for _, a, b, _ in exact):
+                at, end = max(0, start), min(end, len(text))
+                while at < end:
+                    exact = text.find(words, at, end)
+                    # misspelled ones stand between the exact ones
+                    for m in self.patterns[k].finditer(text, at, end if exact < 0 else exact + 1) if edits else ():
                         found.append((k, *m.span(), sum(m.fuzzy_counts)))
+                    if exact < 0:
+                        break
+                    at = exact + len(words) - 1
+                    found.append((k, exact + 1, at, 0))
         return sorted(found, key=lambda f: (f[1], f[0]))
 
 
@@ -118,8 +122,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters, ASCII digits and other characters beyond
     ASCII, compared in lower case.  Returns the id, ``n_words`` and
-    ``notices``: label, words, first word (from 0) and edits of each notice
-    found.  Null and empty texts have no words and no notices.  Repeated rows
+    ``notices``: label, words, first and last word (from 0) and edits of each
+    notice found.  Null and empty texts have no words and no notices.  Repeated rows
     and null ids are kept; other columns are ignored.
     """
     found_type = StructType(
@@ -127,6 +131,7 @@ def scan_licenses(
             StructField("label", StringType()),
             StructField("words", StringType()),
             StructField("first_word", LongType()),
+            StructField("last_word", LongType()),
             StructField("edits", IntegerType()),
         ]
     )
@@ -138,9 +143,10 @@ def scan_licenses(
             words = text.encode().translate(_WORD_BYTES).split()
             line = f" {b' '.join(words).decode()} "
             found, word, seen = [], -1, 0
-            for k, a, _, edits in search.find(line):
+            for k, a, b, edits in search.find(line):
                 word, seen = word + line.count(" ", seen, a), a
-                found.append(dict(label=notices[k].label, words=notices[k].words, first_word=word, edits=edits))
+                last = word + line.count(" ", a, b)
+                found.append(dict(label=notices[k].label, words=notices[k].words, first_word=word, last_word=last, edits=edits))
             return len(words), found
 
         return lambda texts: [list(column) for column in zip(*map(one, texts))]

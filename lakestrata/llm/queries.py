@@ -43,7 +43,8 @@ def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which licenses each document names: exact places of the four base
     phrases, and the labels of all notices, slightly misspelled ones too.
-    ``score`` is the share of the best notice that needs no edit."""
+    ``score`` is the share of the best notice that needs no edit; ``spans``
+    lists label, first and last word of every notice."""
     phrases = F.array(*[F.lit(n.words) for n in PHRASES])
     base = F.filter("notices", lambda n: (n["edits"] == 0) & F.array_contains(phrases, n["words"]))
     labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
@@ -61,6 +62,10 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.coalesce(
                 F.array_max(F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["words"]))), F.lit(0.0)
             ).alias("score"),
+            F.array_join(
+                F.transform("notices", lambda n: F.concat_ws(":", n["label"], n["first_word"].cast("string"), n["last_word"].cast("string"))),
+                ",",
+            ).alias("spans"),
         )
     )
 
