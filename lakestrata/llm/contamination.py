@@ -1,9 +1,13 @@
 """Documents that hold benchmark items, word for word or edited.
 
-Runs of three words from an item are seeds, however common they are.  Wherever
-a document has a seed, the passage around it is aligned with the item
+Pairs of neighbouring words from an item are seeds, however common they are.
+Wherever a document has a seed, the passage around it is aligned with the item
 (Smith-Waterman over words) and the alignment's score decides.  Passages that
 hold too few of the item's words to reach the least score are passed over.
+
+An alignment without a seed has an edit between any two matches, so with an
+item of n words it gets n + 1 points at most, where an unchanged copy gets 2 n.
+Every copy that gets more than n + 1 is therefore found.
 """
 
 from __future__ import annotations
@@ -19,7 +23,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lakestrata.llm.common import text_slices
 
 #: Words in a seed.
-SEED = 3
+SEED = 2
+#: Words of the shortest item that is searched.
+LEAST_WORDS = 3
 #: Alignment points for an equal word, a changed one and one left out or added.
 MATCH, CHANGE, GAP = 2, -1, -1
 #: Bytes of item text that the tasks hold at a time.
@@ -51,7 +57,7 @@ class Items:
         self.words = [np.array([self.number[w] for w in words], np.int64) for words in split]
         self.lengths = np.array([len(w) for w in self.words])
         self.flat, self.starts = np.concatenate(self.words), np.cumsum(self.lengths) - self.lengths
-        codes = [self.seed_codes(w)[0] for w in self.words]
+        codes = [self.seed_codes(w if len(w) >= LEAST_WORDS else w[:0])[0] for w in self.words]
         code = np.concatenate(codes)
         item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         place = np.concatenate([np.arange(len(c)) for c in codes])
@@ -119,7 +125,8 @@ def _matches(items: Items, texts: list[str], least: float) -> list[tuple[int, in
             # windows twice as long as the item start half an item before its first word
             begin = np.repeat(at[some], counts) - items.place[hit]
             pace = np.maximum(items.lengths[items.item[hit]] // 2, 1)
-            windows = np.unique(np.stack((items.item[hit], begin // pace), 1), axis=0)
+            code = np.unique(begin // pace * len(items.texts) + items.item[hit])
+            windows = np.stack((code % len(items.texts), code // len(items.texts)), 1)
             for part in np.array_split(windows, len(windows) // PASSAGES + 1):
                 _score(items, words, part, least, best)
         found += [(n, k, s) for k, s in best.items() if s >= least]
