@@ -13,6 +13,7 @@ Every copy that gets more than n + 1 is therefore found.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakestrata.llm.common import text_slices
 
-#: Words in a seed.
-SEED = 2
 #: Words of the shortest item that is searched.
 LEAST_WORDS = 3
 #: Alignment points for an equal word, a changed one and one left out or added.
@@ -47,7 +46,8 @@ def words_of(text: str) -> list[bytes]:
 @dataclass
 class Items:
     """Benchmark items as word numbers (from 1; 0 is any other word), and
-    their seeds: number, item and place, ordered by number."""
+    their seeds: item and place, ordered by code.  ``code`` has each code once and
+    ``first`` where its seeds begin."""
 
     texts: list[str]
 
@@ -62,20 +62,30 @@ class Items:
         item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         place = np.concatenate([np.arange(len(c)) for c in codes])
         order = np.argsort(code, kind="stable")
-        self.code, self.item, self.place = code[order], item[order], place[order]
+        self.item, self.place = item[order], place[order]
+        self.code, first = np.unique(code[order], return_index=True)
+        self.first = np.append(first, len(code))
 
     def seed_codes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of all runs of known words, and where they start."""
-        if len(words) < SEED:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        runs = np.lib.stride_tricks.sliding_window_view(words, SEED)
-        at = np.flatnonzero((runs > 0).all(1))
-        # wraps around for huge vocabularies; an alignment follows every hit
-        return runs[at] @ (len(self.number) + 1) ** np.arange(SEED, dtype=np.int64), at
+        """The codes of all pairs of known words, and where they start."""
+        at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+        return words[at] * (len(self.number) + 1) + words[at + 1], at
 
     def numbers(self, text: str) -> np.ndarray:
-        number = self.number.get
-        return np.array([number(w, 0) for w in words_of(text)], np.int64)
+        return np.array([*map(self.number.get, words_of(text), repeat(0))], np.int64)
+
+    def words_in(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the given items in a row, and where each item begins."""
+        sizes = self.lengths[item]
+        first = np.cumsum(sizes) - sizes
+        return self.flat[np.arange(sizes.sum()) + np.repeat(self.starts[item] - first, sizes)], first
+
+    def held(self, words: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """How many words of each item a whole text holds."""
+        present = np.zeros(len(self.number) + 1, bool)
+        present[words] = True
+        wanted, first = self.words_in(item)
+        return np.add.reduceat(present[wanted], first, dtype=np.int64)
 
     def shared(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """How many words of each item the passage from ``start`` to ``stop``
@@ -83,8 +93,8 @@ class Items:
         order = np.argsort(words, kind="stable")
         known = np.append(words[order] * (len(words) + 1) + order, np.iinfo(np.int64).max)
         sizes = self.lengths[item]
-        first = np.cumsum(sizes) - sizes
-        wanted = self.flat[np.arange(sizes.sum()) + np.repeat(self.starts[item] - first, sizes)] * (len(words) + 1)
+        wanted, first = self.words_in(item)
+        wanted = wanted * (len(words) + 1)
         # the first place of the word in the passage or after it
         place = known[np.searchsorted(known, wanted + np.repeat(np.maximum(start, 0), sizes))]
         return np.add.reduceat(place < wanted + np.repeat(np.clip(stop, 0, len(words)), sizes), first, dtype=np.int64)
@@ -114,12 +124,13 @@ def _matches(items: Items, texts: list[str], least: float) -> list[tuple[int, in
     for n, text in enumerate(texts):
         words = items.numbers(text)
         codes, at = items.seed_codes(words)
-        low, high = np.searchsorted(items.code, codes, "left"), np.searchsorted(items.code, codes, "right")
-        seeds = np.flatnonzero(high > low)
+        code = np.minimum(np.searchsorted(items.code, codes), len(items.code) - 1)
+        seeds = np.flatnonzero(items.code[code] == codes)
         if not len(seeds):
             continue
+        at, low, high = at[seeds], items.first[code[seeds]], items.first[code[seeds] + 1]
         best: dict[int, float] = {}
-        for some in np.array_split(seeds, min((high - low).sum() // HITS + 1, len(seeds))):
+        for some in np.array_split(np.arange(len(seeds)), min((high - low).sum() // HITS + 1, len(seeds))):
             counts = high[some] - low[some]
             hit = np.repeat(low[some] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             # windows twice as long as the item start half an item before its first word
@@ -136,10 +147,14 @@ def _matches(items: Items, texts: list[str], least: float) -> list[tuple[int, in
 def _score(items: Items, words: np.ndarray, windows: np.ndarray, least: float, best: dict[int, float]) -> None:
     """Raise ``best``, the score of each item, by the windows (item and number)
     of a text that can reach ``least``."""
+    windows = windows[items.held(words, windows[:, 0]) >= least * items.lengths[windows[:, 0]]]
+    if not len(windows):
+        return
     item, sizes = windows[:, 0], items.lengths[windows[:, 0]]
     start = (windows[:, 1] - 1) * np.maximum(sizes // 2, 1)
     stop = start + sizes * 5 // 2 + 4
     likely = np.flatnonzero(items.shared(words, item, start, stop) / sizes >= least)
+    likely = likely[np.argsort(sizes[likely], kind="stable")]
     for part in np.split(likely, range(256, len(likely), 256)) if len(likely) else ():
         longest = int(sizes[part].max())
         places = start[part, None] + np.arange(longest * 5 // 2 + 4)
