@@ -64,6 +64,14 @@ def test_varied_text_around_one_anchor_is_sorted_in_bounded_parts(monkeypatch):
     assert sizes and max(sizes) <= 20
 
 
+def test_strings_do_not_run_on_into_the_next_piece():
+    rng = random.Random(4)
+    a, b = (bytes(rng.choices(range(97, 123), k=84)) for _ in range(2))
+    # made up to look like the end of one piece and the start of the next
+    odd = a[40:] + b"\0" + b[:39]
+    assert passages.earlier_strings([a, b, odd, a], np.array([0, 5, 1, 2])).tolist() == [0, 0, 0, (1 << 35) - 1]
+
+
 def test_odd_texts(docs_of):
     assert sorted(r.n_bytes for r in remove_repeated_passages(docs_of(ODD)).collect()) == [0, 0, 3, 17, 17, 17]
     assert remove_repeated_passages(docs_of(ODD).limit(0)).count() == 0
