@@ -107,3 +107,17 @@ def test_query_reads_the_whole_table(spark, sf_dir):
     digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else ""
     expected = {(i, *row[:6], digest(row[6])) for (i, _), row in zip(docs, plain([t for _, t in docs]))}
     assert {tuple(r) for r in aligned_tokenizers(spark, sf_dir).collect()} == expected
+
+
+def test_stretches_read_together_have_the_ids_they_have_alone():
+    rng = random.Random(5)
+    with open(BYTES, encoding="utf-8") as spec, open(PIECES, "rb") as model:
+        both = alignment.Vocabularies(spec.read(), model.read())
+    for _ in range(50):
+        texts = ["".join(rng.choices(["ab", "'s", "12", " ", "\n", ".", "é", "漢", "\x1c", "\x85"], k=12)) for _ in range(9)]
+        stretches = [s for text in texts for s in alignment._STRETCH.findall(f" {text}")]
+        alone = [both.first.encode_ordinary(f" {s}") for s in stretches]
+        good, (counts, _), (ids, _) = both.encode(stretches)
+        kept = [a for a, g in zip(alone, good.tolist()) if g]
+        assert counts.tolist() == [*map(len, kept)]
+        assert ids.tolist() == [i for a in kept for i in a]
