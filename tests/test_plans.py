@@ -4,11 +4,16 @@ layers prune partitions, and the rental dedup needs a single exchange."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakestrata.operators import joins as J
 from lakestrata.plans import jobs
 from lakestrata.plans import medallion as M
 from lakestrata.sources.lake import read_lake, write_lake
@@ -95,3 +100,23 @@ def test_hot_account_is_split_without_broadcast(spark):
                 spark.conf.set(key, value)
     assert "isFinalPlan=true" in plan
     assert "SortMergeJoin(skew=true) [customer_id" in plan
+
+
+@pytest.mark.parametrize("held", [1 << 20, 0])
+def test_film_texts_are_shuffled_only_if_tasks_cannot_hold_them(spark, monkeypatch, held):
+    monkeypatch.setattr(J, "HELD_FILM_BYTES", held)
+    names = [f.name for f in M.BRONZE]
+    own = names[names.index("title") : names.index("partition_date")]
+    film = spark.createDataFrame(
+        [(7, *[{"title": "A", "description": "long"}.get(c) for c in own])],
+        StructType([M.BRONZE["film_id"], *[M.BRONZE[c] for c in own]]),
+    )
+    fields = StructType([f for f in M.BRONZE if f.name not in own])
+    day = dt.date(2005, 7, 1)
+    rows = [tuple({"rental_id": i, "film_id": f, "partition_date": day}.get(c) for c in fields.names) for i, f in enumerate((7, 7, 8, None))]
+    bronze = J.bronze_by_day(spark.createDataFrame(rows, fields), film)
+    (dealt,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*REBALANCE", plan_of(bronze))
+    assert ("description" in dealt) == (held == 0)
+    assert bronze.columns == names
+    found = {(r.rental_id, r.film_id, r.description, r.partition_date) for r in bronze.collect()}
+    assert found == {(0, 7, "long", day), (1, 7, "long", day), (2, 8, None, day), (3, None, None, day)}
