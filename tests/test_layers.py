@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,22 @@ def test_static_and_dynamic_overwrite(spark, tables):
     same(L.read_lake(spark, path).select(*pay.columns), july)
 
 
+def test_partitions_are_written_while_rows_arrive(spark):
+    """A task doesn't hold and sort its rows first."""
+    path = scratch() + "/parts"
+
+    def run(batches):
+        for _ in batches:
+            for last in range(400):
+                files = len(list(Path(path).rglob("part-*"))) if last == 399 else 0
+                yield pa.RecordBatch.from_pydict({"part": [0, 1] * 5000, "n": [files] * 10000})
+
+    L.write_lake(spark.range(1).coalesce(1).mapInArrow(run, "part long, n long"), path, ["part"])
+    written = L.read_lake(spark, path)
+    assert written.count() == 4_000_000
+    assert written.agg(F.max("n")).first()[0] == 2
+
+
 def test_land_csv(spark, tables):
     root = scratch()
     fmt = "yyyy-MM-dd HH:mm:ss"
