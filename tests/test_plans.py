@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestrata.operators import joins as J
+from lakestrata.operators.versions import latest_versions_where, unique_payments_of
 from lakestrata.plans import jobs
 from lakestrata.plans import medallion as M
 from lakestrata.sources.lake import read_lake, write_lake
@@ -72,6 +73,22 @@ def test_payments_are_limited_to_the_window_before_they_are_shuffled(spark, sf_d
     assert not any("Exchange" in line for line in above[:semi]) and any("Exchange" in line for line in above[semi:])
 
 
+def test_current_rows_of_a_window_take_one_shuffle_and_one_sort(spark):
+    rows = [(1, 1, "in"), (1, 2, "out"), (2, 1, "out"), (2, 3, "in"), (2, 3, "in"), (3, 1, "in"), (None, 1, "in"), (4, None, "in"), (5, 1, None)]
+    df = spark.createDataFrame(rows, "k int, v int, place string")
+    found = latest_versions_where(df, "k", "v", F.col("place") == "in")
+    plan = plan_of(found, "simple")
+    assert plan.count("Exchange") == plan.count("Sort ") == 1 and "Join" not in plan and "HashAggregate" not in plan
+    assert sorted(map(tuple, found.collect())) == [(2, 3, "in"), (3, 1, "in")]
+
+
+def test_unique_payments_keep_no_table_in_memory(spark):
+    payments = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (None, 7), (None, 7), (3, 8), (4, None)], "payment_id int, rental_id int")
+    found = unique_payments_of(payments, spark.createDataFrame([(7,), (7,), (None,)], "rental_id int"))
+    assert sorted((r.payment_id or 0, r.rental_id) for r in found.collect()) == [(0, 7), (1, 7), (2, 7)]
+    assert "HashAggregate" not in plan_of(found, "simple")
+
+
 def test_hot_account_is_split_without_broadcast(spark):
     """With broadcasts off, the shuffle join on the account key meets the
     hot account (a tenth of all rentals) and adaptive execution splits it."""
