@@ -64,6 +64,19 @@ def test_partitions_are_written_while_rows_arrive(spark):
     assert written.agg(F.max("n")).first()[0] == 2
 
 
+def test_writing_tasks_take_bounded_shares_of_a_shuffle(spark):
+    """Large inputs get more tasks, not tasks that spill; the session's own
+    settings are as before afterwards."""
+    path = scratch() + "/shares"
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.maxConcurrentOutputFileWriters")
+    before = [spark.conf.get(key, None) for key in keys]
+    rows = spark.range(4_000_000).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c"))
+    L.write_lake(rows.repartition("id"), path, options={"compression": "none"})
+    files = list(Path(path).glob("part-*"))
+    assert len(files) == 8 and sum(f.stat().st_size for f in files) > 5 * L.TASK_BYTES
+    assert [spark.conf.get(key, None) for key in keys] == before
+
+
 def test_land_csv(spark, tables):
     root = scratch()
     fmt = "yyyy-MM-dd HH:mm:ss"
