@@ -82,6 +82,13 @@ def test_current_rows_of_a_window_take_one_shuffle_and_one_sort(spark):
     assert sorted(map(tuple, found.collect())) == [(2, 3, "in"), (3, 1, "in")]
 
 
+def test_current_rows_of_a_window_are_read_once(spark, sf_dir):
+    rental = read_tables(spark, sf_dir)["rental"]
+    found = latest_versions_where(rental, "rental_id", "last_update", F.col("rental_date") >= F.lit("2005-07-01").cast("date"))
+    assert plan_of(found, "simple").count("FileScan") == 1
+    assert found.columns == rental.columns
+
+
 def test_unique_payments_keep_no_table_in_memory(spark):
     payments = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (None, 7), (None, 7), (3, 8), (4, None)], "payment_id int, rental_id int")
     found = unique_payments_of(payments, spark.createDataFrame([(7,), (7,), (None,)], "rental_id int"))
