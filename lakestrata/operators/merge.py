@@ -8,7 +8,7 @@ of each key among stored and incoming rows, and replaces just those buckets.
 The merged rows are stored beside the table first: should the driver stop
 while buckets are replaced, the next read or upsert completes them, so no row
 is lost even if its batch never comes again.  Replaying a batch leaves the
-table unchanged.
+table unchanged, and none of its files is written again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from lakestrata.operators.versions import latest_versions
 from lakestrata.sources.lake import finish_replacement, read_lake, replace_partitions, write_lake
 
 BUCKET = "key_bucket"
+#: Marks the rows of a batch while they are merged; it is not stored.
+ARRIVED = "_arrived"
 DEFAULT_BUCKETS = 64
 
 
@@ -66,13 +68,14 @@ class CurrentStateTable:
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch``: a row replaces the stored row of its key only when
         its version is greater."""
-        incoming = batch.select([f.name for f in self.schema.fields]).withColumn(
-            BUCKET, self._bucket()
-        )
+        fields = [f.name for f in self.schema.fields]
+        incoming = batch.select(fields)
         # Bucket numbers are few (a hash modulus, or key ranges of
         # ``bucket_width`` keys), so the touched ones are broadcast and
         # dynamic partition pruning reads only their folders.
-        touched = F.broadcast(incoming.select(BUCKET).distinct())
-        existing = self.stored().join(touched, BUCKET, "left_semi")
-        merged = latest_versions(existing.unionByName(incoming), self.key, self.version)
-        replace_partitions(merged, self.path, [BUCKET])
+        touched = F.broadcast(incoming.select(self._bucket().alias(BUCKET)).distinct())
+        existing = self.stored().join(touched, BUCKET, "left_semi").select(fields)
+        rows = existing.withColumn(ARRIVED, F.lit(False)).unionByName(incoming.withColumn(ARRIVED, F.lit(True)))
+        # A stored row wins against its copy, so a replay brings nothing new.
+        merged = latest_versions(rows, self.key, self.version, F.col(ARRIVED))
+        replace_partitions(merged.withColumn(BUCKET, self._bucket()), self.path, [BUCKET], changed=ARRIVED)

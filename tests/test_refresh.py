@@ -155,3 +155,32 @@ def test_an_upsert_stopped_between_buckets_loses_no_row(spark, tables, monkeypat
         with pytest.raises(Stop):
             table.upsert(tables["rental"])
     same(table.read(), current_rentals(tables["rental"]))
+
+
+def test_a_batch_without_news_leaves_the_stored_files_in_place(spark, tables):
+    table = rental_state_table(spark, f"{scratch()}/state")
+    table.create_if_absent()
+    files = lambda: set(L.read_lake(spark, table.path, schema=table.stored_schema).inputFiles())
+    rental = tables["rental"]
+    table.upsert(rental)
+    before = files()
+    table.upsert(rental)
+    table.upsert(rental.withColumn("last_update", F.col("last_update") - F.expr("INTERVAL 1 DAY")))
+    assert files() == before
+    same(table.read(), current_rentals(rental))
+    assert spark.read.schema(table.stored_schema).parquet(f"{table.path}.staged").isEmpty()
+    newer = rental.limit(1).withColumn("last_update", F.lit("2030-01-01").cast("timestamp_ntz"))
+    table.upsert(newer)
+    same(table.read(), current_rentals(rental.unionByName(newer)))
+
+
+def test_an_upsert_keeps_rows_without_a_key_or_version(spark, tables):
+    table = rental_state_table(spark, f"{scratch()}/state")
+    table.create_if_absent()
+    some = tables["rental"].where("rental_id < 4")
+    odd = some.limit(1).withColumn("rental_id", F.lit(None).cast("long")).unionByName(
+        some.withColumn("last_update", F.lit(None).cast("timestamp_ntz")).withColumn("rental_id", F.col("rental_id") + 10**9)
+    )
+    for _ in range(2):
+        table.upsert(some.unionByName(odd))
+        same(table.read(), current_rentals(some.unionByName(odd)))
