Search each shard of vectors once in near_duplicate_vectors

Symptom: The search of vector shards had a few long tasks, the longest for a shard with one large group of near copies, and every shard was searched by two tasks.
Evidence: The plan held the search twice, as its pairs were united with the same pairs turned round. With 10,256 vectors, about 1,000 of them near copies, 20 tasks took 138 s in all, 5.6 s in the median and 12.8 s at most, and shuffled 5,463,432 pairs.
Fix: Each pair goes through the shuffle once, smaller id first, and is turned round afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1022 -> 661 s, shuffle 0.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 141 -> 102 MB; at 6 GB of input CPU 7990 -> 4974 s, shuffle 9.36 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.68 GB, longest task 65 -> 75 s, peak JVM execution memory of a task 673 -> 405 MB; with hot keys, at 0.6 GB of input CPU 2154 -> 1236 s, shuffle 4.78 -> 3.26 GB, spill 2.54 -> 0.00 GB, read 0.92 -> 1.05 GB, longest task 204 -> 76 s, peak JVM execution memory of a task 1344 -> 1175 MB.

@@ -165,7 +165,9 @@ def near_pairs(vectors: DataFrame, centres: np.ndarray, overlap: int, least: flo
         .cogroup(queries.groupBy("cell", "part", "block"))
         .applyInArrow(_search(least, beam), "a long, b long")
     )
-    return found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    # each pair once through the shuffle, then both ways; a union would search twice
+    pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def audit_recall(vectors: DataFrame, total: int, pairs: DataFrame, least: float) -> float:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import numpy as np
@@ -97,3 +99,17 @@ def test_vectors_of_several_shards_and_lengths(spark, monkeypatch):
         if x is short:
             assert (got == exact).all()
     assert links >= 0.9 * true and len(found) == len(rows)
+
+
+def test_each_shard_is_searched_once(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 8))
+    x[20:40] = x[0] + rng.normal(size=(20, 8)) * 0.01
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = vectors.near_pairs(rows, x[:2], 2, 0.9)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert plan.getvalue().count("FlatMapCoGroupsInArrow") == 1
+    a, b = np.nonzero(x @ x.T >= 0.9)
+    assert sorted(map(tuple, found.collect())) == sorted((i, j) for i, j in zip(a.tolist(), b.tolist()) if i != j)
